@@ -10,7 +10,9 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -110,9 +112,7 @@ def _nan_to_none(values: list[float]) -> pd.Series:
     return pd.Series([None if v is None or math.isnan(v) else v for v in values], dtype="float64")
 
 
-@pandas_udf("double")
-def student_t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
-    """Two-sided Student's t tail probability, vectorised over rows."""
+def _t_tail(t: pd.Series, df: pd.Series) -> pd.Series:
     out = []
     for tv, dv in zip(t, df):
         if pd.isna(tv) or pd.isna(dv):
@@ -122,9 +122,7 @@ def student_t_p_value(t: pd.Series, df: pd.Series) -> pd.Series:
     return _nan_to_none(out)
 
 
-@pandas_udf("double")
-def chi_square_p_value(x: pd.Series, dof: pd.Series) -> pd.Series:
-    """Upper chi-square tail probability, vectorised over rows."""
+def _chi_tail(x: pd.Series, dof: pd.Series) -> pd.Series:
     out = []
     for xv, kv in zip(x, dof):
         if pd.isna(xv) or pd.isna(kv):
@@ -132,3 +130,13 @@ def chi_square_p_value(x: pd.Series, dof: pd.Series) -> pd.Series:
         else:
             out.append(chi_square_upper(float(xv), float(kv)))
     return _nan_to_none(out)
+
+
+def student_t_p_value(t: Column, df: Column) -> Column:
+    """Two-sided Student's t tail probability, vectorised over rows."""
+    return pandas_udf(_t_tail, DoubleType())(t, df)
+
+
+def chi_square_p_value(x: Column, dof: Column) -> Column:
+    """Upper chi-square tail probability, vectorised over rows."""
+    return pandas_udf(_chi_tail, DoubleType())(x, dof)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import assignments as asg
+from .plans import experiments as exp
 from .plans import changes as chg
 from .plans import marts, metrics, staging
 from .sources.tables import Sources
@@ -153,3 +154,92 @@ def addon_attach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return metrics.addon_attach_rate(
         marts.fct_order_items(src), src["products"], src["restaurants"]
     )
+
+
+# Experiment readouts
+
+
+def _users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.user_metrics(exp.order_summary(_fact(spark, source_dir)))
+
+
+def assignment_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.assignment_split(_fact(spark, source_dir))
+
+
+def assignment_split_by_assignments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.assignment_split_by_assignments(Sources(spark, source_dir)["experiment_assignments"])
+
+
+def exposure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.exposure_rate(_fact(spark, source_dir))
+
+
+def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.order_summary(_fact(spark, source_dir))
+
+
+def user_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _users(spark, source_dir)
+
+
+def treatment_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.treatment_effect(_users(spark, source_dir))
+
+
+def treatment_effect_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.treatment_effect_by_segment(_fact(spark, source_dir))
+
+
+def experiment_significance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.experiment_significance(_users(spark, source_dir))
+
+
+def revenue_welch_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.revenue_welch_test(_users(spark, source_dir))
+
+
+def lift_confidence_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.lift_confidence_interval(_users(spark, source_dir))
+
+
+def bootstrap_lift_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.bootstrap_lift_interval(_users(spark, source_dir))
+
+
+def guardrail_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.guardrail_metrics(_fact(spark, source_dir))
+
+
+def novelty_effect_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.novelty_effect_weekly(_fact(spark, source_dir))
+
+
+def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return exp.experiment_readout(
+        marts.fct_order_items(src), src["experiment_assignments"], src["experiment_exposures"]
+    )
+
+
+def intent_to_treat_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return exp.intent_to_treat_effect(marts.fct_order_items(src), src["experiment_assignments"])
+
+
+def cuped_adjusted_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return exp.cuped_adjusted_effect(marts.fct_order_items(src), src["experiment_assignments"])
+
+
+def sample_ratio_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.sample_ratio_mismatch(Sources(spark, source_dir)["experiment_assignments"])
+
+
+def experiment_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.experiment_overlap(Sources(spark, source_dir)["experiment_assignments"])
+
+
+def time_to_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return exp.time_to_exposure(src["experiment_assignments"], src["experiment_exposures"])
