@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import assignments as asg
-from .plans import experiments as exp
 from .plans import changes as chg
-from .plans import marts, metrics, staging
-from .sources.tables import Sources
+from .plans import customers as cust
+from .plans import experiments as exp
+from .plans import marts, metrics, quality, staging, stored
+from .sources.tables import Sources, new_output_dir, replace_table
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -243,3 +244,92 @@ def experiment_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
 def time_to_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return exp.time_to_exposure(src["experiment_assignments"], src["experiment_exposures"])
+
+
+# Customers
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return cust.cohort_retention(marts.fct_order_items(src), src["users"])
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.repeat_purchase_rate(_fact(spark, source_dir))
+
+
+def time_to_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return cust.time_to_first_order(marts.fct_order_items(src), src["users"])
+
+
+def reorder_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.reorder_interval(_fact(spark, source_dir))
+
+
+def user_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.user_rfm(_fact(spark, source_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.new_vs_returning_daily(_fact(spark, source_dir))
+
+
+# Data checks
+
+
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_constraints(Sources(spark, source_dir))
+
+
+def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_totals(Sources(spark, source_dir)["order_items"])
+
+
+def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return quality.order_total_reconciliation(marts.current_orders(src), src["order_items"])
+
+
+def quarantine_orphan_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the quarantined lines to their own table and returns it as read back."""
+    src = Sources(spark, source_dir)
+    path = new_output_dir(spark, "quarantine_orphan_items")
+    replace_table(
+        quality.quarantine_orphan_items(
+            src["order_items"], marts.current_orders(src), src["products"]
+        ),
+        path,
+    )
+    return spark.read.parquet(path)
+
+
+# Stored tables
+
+
+def raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = stored.Layout(new_output_dir(spark, "warehouse"))
+    stored.raw_load(spark, source_dir, layout)
+    return stored.raw_load(spark, source_dir, layout)
+
+
+def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = stored.Layout(new_output_dir(spark, "warehouse"))
+    return stored.store_dim_users(spark, Sources(spark, source_dir)["users"], layout)
+
+
+def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = stored.Layout(new_output_dir(spark, "warehouse"))
+    return stored.build_marts(spark, source_dir, layout)
+
+
+def daily_revenue_window(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = stored.Layout(new_output_dir(spark, "warehouse"))
+    stored.store_fact(spark, _fact(spark, source_dir), layout)
+    return stored.daily_revenue_window(spark, layout, "2026-05-15", "2026-07-14")
+
+
+def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = stored.Layout(new_output_dir(spark, "warehouse"))
+    stored.build_copy_fact(spark, source_dir, layout)
+    return stored.incremental_fact_refresh(spark, source_dir, layout)

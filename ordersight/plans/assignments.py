@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expr import hash_bucket
 from ..operators.dedup import earliest_first, pick_per_key
+from .changes import CURRENT_ORDERS_SQL
 
 XSELL = "xsell_reco_v1"
 
@@ -185,6 +186,21 @@ GROUP BY experiment_name, user_id
 HAVING count(DISTINCT variant) >= 2
 """
 
+ATTRIBUTE_EXPOSURE_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+fa AS (
+  SELECT user_id, variant, assigned_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY assigned_at ASC NULLS LAST, assignment_id) AS rn
+    FROM experiment_assignments WHERE experiment_name = 'xsell_reco_v1' AND user_id IS NOT NULL
+  ) WHERE rn = 1
+),
+fe AS (SELECT user_id, min(exposed_at) AS exposed_at FROM experiment_exposures
+       WHERE experiment_name = 'xsell_reco_v1' AND user_id IS NOT NULL GROUP BY user_id)
+SELECT o.order_id, o.user_id, o.order_timestamp, fa.variant AS exp_variant, fa.assigned_at, fe.exposed_at,
+       CASE WHEN fe.exposed_at <= o.order_timestamp THEN 1 ELSE 0 END AS is_exp_exposed
+FROM cur o LEFT JOIN fa ON o.user_id = fa.user_id LEFT JOIN fe ON o.user_id = fe.user_id
+"""
+
 ASSIGN_VARIANTS_SQL = """
 SELECT user_id, 'xsell_reco_v1' AS experiment_name,
        CASE WHEN bucket < 0.5 THEN 'treatment' ELSE 'control' END AS variant,

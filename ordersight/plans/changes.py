@@ -129,3 +129,36 @@ FROM (SELECT DISTINCT * FROM order_changes) c
 WHERE change_id = (SELECT max(c2.change_id) FROM order_changes c2 WHERE c2.order_id = c.order_id)
   AND op <> 'delete'
 """
+
+APPLY_ORDER_CHANGES_SQL = CURRENT_ORDERS_SQL
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM order_changes),
+hist AS (
+  SELECT order_id, 0 AS step, CAST(NULL AS BIGINT) AS seq, status
+  FROM (SELECT DISTINCT order_id, status FROM food_orders)
+  WHERE order_id IN (SELECT order_id FROM ch)
+  UNION ALL
+  SELECT order_id, 1, change_id, CASE WHEN op = 'delete' THEN 'deleted' ELSE status END FROM ch
+),
+st AS (SELECT step, lag(status) OVER (PARTITION BY order_id ORDER BY step, seq) AS from_status,
+              status AS to_status FROM hist)
+SELECT from_status, to_status, count(*) AS transitions FROM st
+WHERE step = 1 AND from_status IS DISTINCT FROM to_status GROUP BY ALL
+"""
+
+FULFILLMENT_TIME_SQL = """
+WITH ch AS (SELECT DISTINCT * FROM order_changes),
+p AS (SELECT order_id, change_id, changed_at, platform FROM (
+        SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY change_id) AS rn
+        FROM ch WHERE op = 'insert' AND status = 'placed') WHERE rn = 1),
+d AS (SELECT p.order_id, min(c.change_id) AS done_id FROM p
+      JOIN ch c ON c.order_id = p.order_id AND c.change_id > p.change_id AND c.status = 'completed'
+      GROUP BY p.order_id),
+t AS (SELECT p.platform, date_diff('microsecond', p.changed_at, c.changed_at) / 60000000.0 AS minutes
+      FROM p LEFT JOIN d ON p.order_id = d.order_id LEFT JOIN ch c ON c.change_id = d.done_id)
+SELECT platform, count(*) AS placed_orders, count(minutes) AS completed_orders,
+       CAST(quantile_disc(minutes, 0.5) AS DOUBLE) AS median_minutes,
+       CAST(quantile_disc(minutes, 0.9) AS DOUBLE) AS p90_minutes
+FROM t GROUP BY platform
+"""

@@ -165,8 +165,13 @@ def _copy_orders(src: Sources) -> DataFrame:
 
 # Reference SQL (DuckDB) for the wide fact, written as plain joins over the
 # source tables; the other reference queries read it as the CTE ``fct``.
-FCT_ORDER_ITEMS_SQL = f"""
-WITH cur AS ({CURRENT_ORDERS_SQL}),
+def fact_sql(orders_sql: str) -> str:
+    """The reference fact over a given set of orders (with or without changes applied)."""
+    return _FACT_TEMPLATE.replace("{orders}", orders_sql)
+
+
+_FACT_TEMPLATE = f"""
+WITH cur AS ({{orders}}),
 users_clean AS ({STG_USERS_SQL}),
 fa AS (
   SELECT user_id, variant, assigned_at FROM (
@@ -195,6 +200,9 @@ LEFT JOIN fa ON o.user_id = fa.user_id
 LEFT JOIN fe ON o.user_id = fe.user_id
 """
 
+FCT_ORDER_ITEMS_SQL = fact_sql(CURRENT_ORDERS_SQL)
+COPY_FACT_SQL = fact_sql("SELECT DISTINCT * FROM food_orders")
+
 
 def with_fact(select_sql: str) -> str:
     """Prefix a reference query with the fact as the CTE ``fct``."""
