@@ -90,7 +90,9 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for durable intermediate data.
 
     It is the session's ``spark.checkpoint.dir``; every executor can reach it,
-    unlike a machine-local temporary folder.
+    unlike a machine-local temporary folder. A session without one falls back
+    to its table warehouse folder (``spark.sql.warehouse.dir``), which a
+    cluster also places on shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -98,6 +100,8 @@ def storage_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
