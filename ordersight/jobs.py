@@ -12,11 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import assignments as asg
+from .plans import baskets
 from .plans import changes as chg
 from .plans import customers as cust
 from .plans import experiments as exp
 from .plans import marts, metrics, quality, staging, stored
+from .plans import approx
 from .sources.tables import Sources, new_output_dir, replace_table
+from .streaming import exposures as stream_exposures
+from .streaming import orders as stream_orders
+from .streaming.state_log import stream_glob
 
 
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -275,6 +280,76 @@ def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return cust.new_vs_returning_daily(_fact(spark, source_dir))
 
 
+# Baskets
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_fact(spark, source_dir))
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.association_rules(_fact(spark, source_dir))
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.product_pair_affinity(_fact(spark, source_dir))
+
+
+# Approximate metrics
+
+
+def approx_daily_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_daily_active_customers(_fact(spark, source_dir))
+
+
+def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_fact(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_top_products(_fact(spark, source_dir))
+
+
+def approx_exposure_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approx.approx_exposure_reach(Sources(spark, source_dir)["experiment_exposures"])
+
+
+# Streaming
+
+
+def stream_order_changes_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_orders.stream_order_changes_upsert(
+        spark,
+        Sources(spark, source_dir)["food_orders"],
+        stream_glob(source_dir, "order_changes"),
+        new_output_dir(spark, "stream_order_changes_upsert"),
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_orders.live_daily_revenue(stream_order_changes_upsert(spark, source_dir))
+
+
+def stream_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_orders.status_counts(stream_order_changes_upsert(spark, source_dir))
+
+
+def stream_exposure_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_exposures.stream_exposure_dedup(
+        spark,
+        stream_glob(source_dir, "experiment_exposures"),
+        new_output_dir(spark, "stream_exposure_dedup"),
+    )
+
+
+def stream_exposure_counts_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stream_exposures.stream_exposure_counts_hourly(
+        spark,
+        stream_glob(source_dir, "experiment_exposures"),
+        new_output_dir(spark, "stream_exposure_counts_hourly"),
+    )
+
+
 # Data checks
 
 

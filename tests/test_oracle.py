@@ -7,8 +7,10 @@ repeated rows and repeated keys in every table.
 import pytest
 
 from ordersight import jobs
+from ordersight.streaming import sql as stream_sql
 from ordersight.plans import (
     assignments,
+    baskets,
     changes,
     customers,
     experiments,
@@ -81,6 +83,12 @@ CASES = {
     "quarantine_orphan_items": quality.QUARANTINE_ORPHAN_ITEMS_SQL,
     "order_totals": quality.ORDER_TOTALS_SQL,
     "order_total_reconciliation": quality.ORDER_TOTAL_RECONCILIATION_SQL,
+    "product_pair_affinity": f(baskets.PRODUCT_PAIR_AFFINITY_SQL),
+    "stream_order_changes_upsert": stream_sql.STREAM_ORDER_CHANGES_UPSERT_SQL,
+    "stream_exposure_dedup": stream_sql.STREAM_EXPOSURE_DEDUP_SQL,
+    "stream_daily_revenue": stream_sql.STREAM_DAILY_REVENUE_SQL,
+    "stream_exposure_counts_hourly": stream_sql.STREAM_EXPOSURE_COUNTS_HOURLY_SQL,
+    "stream_status_counts": stream_sql.STREAM_STATUS_COUNTS_SQL,
 }
 
 
