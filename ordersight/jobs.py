@@ -17,7 +17,7 @@ from .plans import changes as chg
 from .plans import customers as cust
 from .plans import experiments as exp
 from .plans import marts, metrics, quality, staging, stored
-from .plans import approx
+from .plans import approx, models
 from .sources.tables import Sources, new_output_dir, replace_table
 from .streaming import exposures as stream_exposures
 from .streaming import orders as stream_orders
@@ -295,6 +295,25 @@ def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.product_pair_affinity(_fact(spark, source_dir))
 
 
+# Models
+
+
+def user_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.user_segments_kmeans(_fact(spark, source_dir))
+
+
+def carousel_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.carousel_recommendations(_fact(spark, source_dir))
+
+
+def multi_item_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.multi_item_propensity(_fact(spark, source_dir))
+
+
+def uplift_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.uplift_model(_fact(spark, source_dir))
+
+
 # Approximate metrics
 
 
