@@ -383,7 +383,13 @@ def experiment_readout(fact: DataFrame, assignments: DataFrame, exposures: DataF
     bounded number only.
     """
     orders = _completed_orders_by_user(fact).filter(F.col("user_id").isNotNull())
-    fa = first_assignment_per_user(assignments).select("experiment_name", "user_id", "variant")
+    # A first assignment without a variant places the user in no arm, as in
+    # treatment_effect, so its rows for the cross-sell experiment agree.
+    fa = (
+        first_assignment_per_user(assignments)
+        .filter(F.col("variant").isNotNull())
+        .select("experiment_name", "user_id", "variant")
+    )
     fe = first_exposure_per_user(exposures).select("experiment_name", "user_id", "first_exposed_at")
     per_order = (
         orders.join(fa, "user_id")
@@ -775,7 +781,7 @@ o AS (SELECT order_id, user_id, order_timestamp, count(*) AS lines, max(order_re
       FROM fct WHERE status = 'completed' AND user_id IS NOT NULL GROUP BY ALL),
 po AS (SELECT fa.experiment_name, fa.variant, o.user_id, o.lines, o.spend,
               CASE WHEN fe.first_exposed_at <= o.order_timestamp THEN 1 ELSE 0 END AS exposed
-       FROM o JOIN fa ON o.user_id = fa.user_id
+       FROM o JOIN fa ON o.user_id = fa.user_id AND fa.variant IS NOT NULL
        LEFT JOIN fe ON fe.experiment_name = fa.experiment_name AND fe.user_id = o.user_id),
 um AS (SELECT experiment_name, variant, exposed, user_id, count(*) AS completed_orders,
               count(*) FILTER (WHERE lines >= 2) AS multi_item_orders, sum(spend) AS total_spend
