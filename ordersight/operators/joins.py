@@ -1,0 +1,25 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is shipped whole to every task. Catalogue
+# rows (ids, a name, a price or a category) are well under 200 bytes, so this
+# caps a broadcast at about 100 MB.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a lookup side for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large the table is. A broadcast lookup needs no shuffle of the big side,
+    so a product or restaurant holding a large share of all rows causes no
+    skewed task. Above the bound the plain frame is returned and Spark plans
+    a shuffle join, with adaptive execution splitting skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -82,20 +82,75 @@ def conflicting_assignments(assignments: DataFrame) -> DataFrame:
 
 
 def user_experiment_state(
-    assignments: DataFrame, exposures: DataFrame, experiment: str = XSELL
+    assignments: DataFrame,
+    exposures: DataFrame,
+    experiment: str = XSELL,
+    users: DataFrame | None = None,
 ) -> DataFrame:
     """Per user of one experiment: variant, assignment time and first exposure time.
 
-    Both inputs are reduced to one row per user before the join, so repeated
-    assignments or views can never multiply orders downstream.
+    With ``users`` (already cleaned: user_id, clean_city, acquisition_channel)
+    the user's city and channel are added. All inputs are unioned and reduced
+    in one aggregation on ``user_id``, so the three sources cost a single
+    shuffle, combined map-side, and the result comes out hash-partitioned by
+    ``user_id``. Repeated assignments or views can never multiply orders
+    downstream.
     """
-    fa = first_assignment_per_user(assignments, experiment).select(
-        "user_id", F.col("variant").alias("exp_variant"), "assigned_at"
+    def shape(df: DataFrame, **cols) -> DataFrame:
+        names = ["clean_city", "acquisition_channel", "rank_a", "rank_b", "rank_c",
+                 "variant", "assigned_at", "exposed_at"]
+        types = ["string", "string", "int", "bigint", "bigint", "string", "timestamp_ntz", "timestamp_ntz"]
+        return df.select(
+            "user_id",
+            *[(cols[n] if n in cols else F.lit(None)).cast(t).alias(n) for n, t in zip(names, types)],
+        )
+
+    valid = F.col("user_id").isNotNull() & (F.col("experiment_name") == F.lit(experiment))
+    first_rank = earliest_first(F.col("assigned_at"))
+    parts = [
+        shape(
+            assignments.filter(valid),
+            rank_a=first_rank[0],
+            rank_b=first_rank[1],
+            rank_c=-F.col("assignment_id"),
+            variant=F.col("variant"),
+            assigned_at=F.col("assigned_at"),
+        ),
+        shape(exposures.filter(valid), exposed_at=F.col("exposed_at")),
+    ]
+    if users is not None:
+        parts.append(
+            shape(
+                users.filter(F.col("user_id").isNotNull()),
+                clean_city=F.col("clean_city"),
+                acquisition_channel=F.col("acquisition_channel"),
+            )
+        )
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    is_assignment = F.col("rank_a").isNotNull()
+    best = F.max(
+        F.when(
+            is_assignment,
+            F.struct("rank_a", "rank_b", "rank_c", "variant", "assigned_at"),
+        )
     )
-    fe = first_exposure_per_user(exposures, experiment).select(
-        "user_id", F.col("first_exposed_at").alias("exposed_at")
+    out = rows.groupBy("user_id").agg(
+        best.alias("__first"),
+        F.min("exposed_at").alias("exposed_at"),
+        F.max("clean_city").alias("user_city"),
+        F.max("acquisition_channel").alias("acquisition_channel"),
     )
-    return fa.join(fe, "user_id", "full_outer")
+    cols = [
+        "user_id",
+        F.col("__first.variant").alias("exp_variant"),
+        F.col("__first.assigned_at").alias("assigned_at"),
+        "exposed_at",
+    ]
+    if users is not None:
+        cols += ["user_city", "acquisition_channel"]
+    return out.select(*cols)
 
 
 def exposed_flag(exposed_at: str = "exposed_at", ts: str = "order_timestamp") -> F.Column:

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.cities import canonical_city
 from ..functions.expr import month_key
+from ..operators.joins import broadcast_if_small
 from ..sources.tables import Sources
 from .assignments import XSELL, exposed_flag, user_experiment_state
 from .changes import CURRENT_ORDERS_SQL, apply_order_changes
-from .staging import STG_USERS_SQL, line_revenue, stg_users
+from .staging import STG_USERS_SQL, line_revenue
 
 FACT_COLUMNS = [
     "item_id",
@@ -52,18 +54,23 @@ def wide_orders(
 ) -> DataFrame:
     """Orders with every order- and user-grain attribute of the fact.
 
-    The cleaned users and the user's experiment state are joined to each
-    other first (both come out of aggregations on ``user_id``, so that join
-    needs no further shuffle); orders then meet them in one join on
-    ``user_id``. Restaurants are a small fixed catalogue looked up by the
-    order's restaurant.
+    The cleaned users, the first assignment and the first exposure are
+    reduced together in one aggregation on ``user_id``; orders then meet them
+    in one join on ``user_id`` (adaptive execution splits a user holding a
+    large share of orders). Restaurants are a small fixed catalogue, looked
+    up by the order's restaurant through a size-checked broadcast.
     """
-    per_user = (
-        stg_users(users)
-        .select("user_id", F.col("clean_city").alias("user_city"), "acquisition_channel")
-        .join(user_experiment_state(assignments, exposures, experiment), "user_id", "full_outer")
+    # Repeated user rows are exact copies; the per-user aggregation collapses them.
+    cleaned = users.select(
+        "user_id", canonical_city("city").alias("clean_city"), "acquisition_channel"
+    )
+    per_user = user_experiment_state(assignments, exposures, experiment, users=cleaned)
+    # Keys are unique; saying so lets Catalyst drop the lookup when no
+    # restaurant column is used downstream.
+    cats = broadcast_if_small(
+        restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
+        .dropDuplicates(["restaurant_id"])
     )
-    cats = restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
     return (
         orders.join(per_user, "user_id", "left")
         .join(cats, "restaurant_id", "left")
@@ -93,7 +100,11 @@ def fact_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     Lines are then hash-partitioned by ``order_id`` once: the de-duplication
     of copied lines and the join to orders both use that partitioning.
     """
-    names = products.select("product_id", F.col("name").alias("product_name"))
+    names = broadcast_if_small(
+        products.select("product_id", F.col("name").alias("product_name")).dropDuplicates(
+            ["product_id"]
+        )
+    )
     return (
         items.filter(F.col("order_id").isNotNull())
         .join(names, "product_id", "left")
