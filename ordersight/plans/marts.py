@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.cities import canonical_city
 from ..functions.expr import month_key
-from ..operators.joins import broadcast_if_small
 from ..sources.tables import Sources
 from .assignments import XSELL, exposed_flag, user_experiment_state
 from .changes import CURRENT_ORDERS_SQL, apply_order_changes
@@ -58,7 +57,7 @@ def wide_orders(
     reduced together in one aggregation on ``user_id``; orders then meet them
     in one join on ``user_id`` (adaptive execution splits a user holding a
     large share of orders). Restaurants are a small fixed catalogue, looked
-    up by the order's restaurant through a size-checked broadcast.
+    up by the order's restaurant and broadcast when Spark finds it small.
     """
     # Repeated user rows are exact copies; the per-user aggregation collapses them.
     cleaned = users.select(
@@ -66,11 +65,12 @@ def wide_orders(
     )
     per_user = user_experiment_state(assignments, exposures, experiment, users=cleaned)
     # Keys are unique; saying so lets Catalyst drop the lookup when no
-    # restaurant column is used downstream.
-    cats = broadcast_if_small(
-        restaurants.select("restaurant_id", F.col("category").alias("restaurant_category"))
-        .dropDuplicates(["restaurant_id"])
-    )
+    # restaurant column is used downstream. Spark broadcasts this catalogue
+    # when its size is under spark.sql.autoBroadcastJoinThreshold (re-checked
+    # by adaptive execution at runtime) and falls back to a sort-merge join.
+    cats = restaurants.select(
+        "restaurant_id", F.col("category").alias("restaurant_category")
+    ).dropDuplicates(["restaurant_id"])
     return (
         orders.join(per_user, "user_id", "left")
         .join(cats, "restaurant_id", "left")
@@ -100,10 +100,8 @@ def fact_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     Lines are then hash-partitioned by ``order_id`` once: the de-duplication
     of copied lines and the join to orders both use that partitioning.
     """
-    names = broadcast_if_small(
-        products.select("product_id", F.col("name").alias("product_name")).dropDuplicates(
-            ["product_id"]
-        )
+    names = products.select("product_id", F.col("name").alias("product_name")).dropDuplicates(
+        ["product_id"]
     )
     return (
         items.filter(F.col("order_id").isNotNull())

@@ -41,10 +41,14 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def extract_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Read one source table with its declared schema."""
+    """Read one source table with its declared schema.
+
+    The Parquet reader matches the declared columns by name and returns them
+    with the declared types (a column missing from the files reads as NULL),
+    so no further projection is needed.
+    """
     spec: TableSpec = SOURCES[table]
-    df = spark.read.schema(spec.schema).parquet(source_path(source_dir, table))
-    return conform_schema(df, spec.schema)
+    return spark.read.schema(spec.schema).parquet(source_path(source_dir, table))
 
 
 def extract_jdbc(
