@@ -95,12 +95,40 @@ def time_to_first_order(fact: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def consecutive_gaps(orders: DataFrame, bucket: str = "hour") -> DataFrame:
+    """Each order with the time of the same user's previous order (NULL for the first).
+
+    Orders are cut into (user, time bucket) groups: within a group the
+    previous order comes from a window sorted by time and order id; the first
+    order of a group takes the latest time of the user's previous non-empty
+    bucket, found by a window over per-bucket summaries. No task ever holds
+    all of one user's orders: a group is one user's orders in one bucket, and
+    the summary window has one row per bucket in which the user ordered, a
+    number bounded by the time span, not by the data volume.
+    """
+    keyed = orders.withColumn("__bucket", F.date_trunc(bucket, "order_timestamp"))
+    within = Window.partitionBy("user_id", "__bucket").orderBy("order_timestamp", "order_id")
+    inner = keyed.withColumn("__prev_in", F.lag("order_timestamp").over(within))
+    per_bucket = keyed.groupBy("user_id", "__bucket").agg(
+        F.max("order_timestamp").alias("__bucket_last")
+    )
+    across = Window.partitionBy("user_id").orderBy("__bucket")
+    before = per_bucket.select(
+        "user_id", "__bucket", F.lag("__bucket_last").over(across).alias("__prev_bucket")
+    )
+    return inner.join(before, ["user_id", "__bucket"]).select(
+        *orders.columns,
+        F.coalesce(F.col("__prev_in"), F.col("__prev_bucket")).alias("previous_at"),
+    )
+
+
 def reorder_interval(fact: DataFrame) -> DataFrame:
     """Per repeat customer: mean, latest and longest gap in days between completed orders.
 
     The mean needs no ordering ((last - first) / (orders - 1)); the latest
-    and longest gaps come from a per-user window over that user's distinct
-    orders, sorted by time and then order id.
+    and longest gaps come from ``consecutive_gaps`` over the user's distinct
+    orders, sorted by time and then order id, and are then reduced per user
+    by a map-side combined aggregation.
     """
     orders = (
         _completed(fact)
@@ -108,9 +136,8 @@ def reorder_interval(fact: DataFrame) -> DataFrame:
         .select("user_id", "order_id", "order_timestamp")
         .distinct()
     )
-    w = Window.partitionBy("user_id").orderBy("order_timestamp", "order_id")
-    gaps = orders.withColumn(
-        "gap", days_between(F.col("order_timestamp"), F.lag("order_timestamp").over(w))
+    gaps = consecutive_gaps(orders).withColumn(
+        "gap", days_between(F.col("order_timestamp"), F.col("previous_at"))
     )
     latest = F.struct(F.col("order_timestamp"), F.col("order_id"), F.col("gap"))
     per_user = gaps.groupBy("user_id").agg(

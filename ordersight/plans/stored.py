@@ -9,6 +9,7 @@ lost executor recomputes from the raw files, not from the sources.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,6 +162,35 @@ def touched_months(src: Sources) -> DataFrame:
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list[int]) -> None:
+    """Empty the given partitions of a partitioned Parquet table, leaving the others.
+
+    The folder is registered as a temporary external table and each
+    partition is overwritten with no rows by a static-partition
+    ``INSERT OVERWRITE``, so Spark's own committer removes exactly those
+    partition folders. The table entry is dropped afterwards; being
+    external, dropping it leaves the data in place.
+    """
+    schema = spark.read.parquet(path).schema
+    name = f"refresh_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name != column]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        empty_view = f"{name}_empty"
+        spark.createDataFrame([], StructType(data_cols)).createOrReplaceTempView(empty_view)
+        select = ", ".join(f"`{f.name}`" for f in data_cols)
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(value)}) "
+                f"SELECT {select} FROM {empty_view}"
+            )
+        spark.catalog.dropTempView(empty_view)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def incremental_fact_refresh(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
     """Bring the stored fact up to date with the change feed, rewriting only touched months.
 
@@ -187,9 +217,16 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, layout: Layou
     # The counts before must be taken before the files change; they are one
     # small row per touched month.
     before = spark.createDataFrame(month_counts("rows_before").collect(), "order_month int, rows_before bigint")
-    replace_partitions(
-        in_touched(fct_order_items(src)), layout.mart("fct_order_items"), "order_month", FACT_SORT
-    )
+    fresh = in_touched(fct_order_items(src))
+    path = layout.mart("fct_order_items")
+    replace_partitions(fresh, path, "order_month", FACT_SORT)
+    # A touched month whose orders all moved away or were deleted gets no
+    # files from the dynamic overwrite; its old files are cleared explicitly.
+    kept = {r["order_month"] for r in fresh.select("order_month").distinct().collect()}
+    stored_months = {r["order_month"] for r in before.collect()}
+    emptied = sorted(m for m in stored_months - kept if m is not None)
+    if emptied:
+        clear_partitions(spark, path, "order_month", emptied)
     after = month_counts("rows_after")
     keyed = months.alias("m")
     out = keyed.join(

@@ -188,6 +188,36 @@ def test_conflicting_assignments(spark, golden):
     }
 
 
+def test_refresh_removes_a_month_that_empties(spark):
+    from ordersight.plans import stored
+    from ordersight.sources.tables import new_output_dir
+
+    # The feed deletes the only January order, so January must disappear.
+    delete_jan = [(30, "delete", ts("2026-02-05 00:00"), 1, None, None, None, None, None, None, None)]
+    folder = write_sources(
+        spark,
+        {
+            "users": USERS,
+            "restaurants": RESTAURANTS,
+            "products": PRODUCTS,
+            "food_orders": ORDERS,
+            "order_items": ITEMS,
+            "order_changes": CHANGES + delete_jan,
+            "experiment_assignments": ASSIGNMENTS,
+            "experiment_exposures": EXPOSURES,
+        },
+    )
+    layout = stored.Layout(new_output_dir(spark, "refresh-golden"))
+    stored.build_copy_fact(spark, folder, layout)
+    got = {r.order_month: (r.rows_before, r.rows_after)
+           for r in stored.incremental_fact_refresh(spark, folder, layout).collect()}
+    assert got[202601] == (1, 0)
+    months = {r.order_month for r in stored.read_fact(spark, layout).select("order_month").distinct().collect()}
+    assert months == {202602}
+    rows = sorted(r.item_id for r in stored.read_fact(spark, layout).collect())
+    assert rows == sorted(r.item_id for r in jobs.fct_order_items(spark, folder).collect())
+
+
 def test_rerun_of_storing_jobs_is_identical(spark, golden):
     first = sorted(jobs.build_marts(spark, golden).collect())
     second = sorted(jobs.build_marts(spark, golden).collect())
