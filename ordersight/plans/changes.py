@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.expr import minutes_between
 from ..operators.dedup import distinct_by_key, pick_per_key
 from ..operators.percentiles import nearest_rank
+from ..operators.upsert import apply_changes
 from ..sources.schemas import ORDER_FIELDS
 
 DELETE_OP = "delete"
@@ -21,30 +22,19 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     anything else replaces it with that row's order columns. Orders without
     changes keep their copied row; a change can create an order.
 
-    The copy and the feed are unioned and reduced with a single hash
-    aggregation on ``order_id`` (copy rows rank below every change), so
-    repeated rows, late rows and the merge itself cost one shuffle, combined
-    map-side. Applying the same feed to the result again changes nothing.
+    The copy and the feed are unioned and reduced with a single aggregation
+    on ``order_id`` (copy rows rank below every change), so repeated rows,
+    late rows and the merge itself cost one shuffle, combined map-side.
+    Applying the same feed to the result again changes nothing.
     """
-    copy_rows = orders.select(
-        F.lit(0).alias("__from_feed"),
-        F.lit(None).cast("bigint").alias("__change_id"),
-        F.lit(False).alias("__deleted"),
-        *ORDER_FIELDS,
-    )
-    feed_rows = changes.select(
-        F.lit(1).alias("__from_feed"),
-        F.col("change_id").alias("__change_id"),
-        (F.col("op") == F.lit(DELETE_OP)).alias("__deleted"),
-        *ORDER_FIELDS,
-    )
-    latest = pick_per_key(
-        copy_rows.unionByName(feed_rows),
+    return apply_changes(
+        orders,
+        changes,
         ["order_id"],
-        rank=[F.col("__from_feed"), F.col("__change_id")],
-        columns=["__deleted", *ORDER_FIELDS],
+        sequence=F.col("change_id"),
+        deleted=F.col("op") == F.lit(DELETE_OP),
+        columns=ORDER_FIELDS,
     )
-    return latest.filter(~F.coalesce(F.col("__deleted"), F.lit(False))).select(*ORDER_FIELDS)
 
 
 def order_status_transitions(orders: DataFrame, changes: DataFrame) -> DataFrame:

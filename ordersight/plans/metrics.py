@@ -40,22 +40,6 @@ def daily_revenue(fact: DataFrame, status: str = COMPLETED) -> DataFrame:
     )
 
 
-def daily_revenue_between(fact: DataFrame, start_date: str, end_date: str) -> DataFrame:
-    """Daily revenue for an inclusive date range.
-
-    The filter is on both the month partition column and the timestamp, so
-    reading a month-partitioned fact scans only the months the range overlaps.
-    """
-    start_month = int(start_date[:4]) * 100 + int(start_date[5:7])
-    end_month = int(end_date[:4]) * 100 + int(end_date[5:7])
-    window = fact.filter(
-        F.col("order_month").between(start_month, end_month)
-        & (F.col("order_timestamp") >= F.lit(start_date).cast("timestamp_ntz"))
-        & (F.col("order_timestamp") < F.date_add(F.lit(end_date).cast("date"), 1).cast("timestamp_ntz"))
-    )
-    return daily_revenue(window)
-
-
 def top_products(fact: DataFrame, n: int = 10, status: str = COMPLETED) -> DataFrame:
     """The ``n`` products with the highest completed revenue, ties by lower id.
 

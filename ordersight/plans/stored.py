@@ -21,13 +21,14 @@ from ..sources.schemas import SOURCES
 from ..sources.tables import (
     Sources,
     extract_table,
+    full_refresh,
     read_stored,
     replace_partitions,
     replace_table,
 )
 from .changes import CURRENT_ORDERS_SQL, apply_order_changes
 from .marts import COPY_FACT_SQL, FACT_SORT, FCT_ORDER_ITEMS_SQL, build_fact, fct_order_items
-from .metrics import daily_revenue_between
+from .metrics import daily_revenue
 from .staging import STG_USERS_SQL, dim_users
 
 RAW_LOAD_SCHEMA = StructType(
@@ -81,8 +82,7 @@ def raw_load(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
         source = extract_table(spark, source_dir, name)
         rows_read = source.count()
         target = layout.raw(name)
-        if rows_read > 0:
-            replace_table(distinct_by_key(source, [spec.key]), target)
+        full_refresh(distinct_by_key(source, [spec.key]), target, skip_if_empty=True)
         rows_written = (
             read_stored(spark, target, spec.schema).count() if _exists(spark, target) else 0
         )
@@ -136,15 +136,35 @@ def build_marts(spark: SparkSession, source_dir: str, layout: Layout) -> DataFra
     return dim_count.unionByName(fact_counts)
 
 
-def read_fact(spark: SparkSession, layout: Layout) -> DataFrame:
-    return spark.read.parquet(layout.mart("fct_order_items"))
+def read_fact(
+    spark: SparkSession, layout: Layout, start_date: str | None = None, end_date: str | None = None
+) -> DataFrame:
+    """The stored fact; with an inclusive date range, only the overlapping months are scanned.
+
+    The range is applied both to the ``order_month`` partition column (which
+    prunes folders) and to ``order_timestamp`` (which Parquet statistics can
+    use); Catalyst would not derive the month condition from the timestamp
+    on its own.
+    """
+    fact = spark.read.parquet(layout.mart("fct_order_items"))
+    if start_date is None and end_date is None:
+        return fact
+    start = start_date or "0001-01-01"
+    end = end_date or "9999-12-31"
+    first = int(start[:4]) * 100 + int(start[5:7])
+    last = int(end[:4]) * 100 + int(end[5:7])
+    return fact.filter(
+        F.col("order_month").between(first, last)
+        & (F.col("order_timestamp") >= F.lit(start).cast("timestamp_ntz"))
+        & (F.col("order_timestamp") < F.date_add(F.lit(end).cast("date"), 1).cast("timestamp_ntz"))
+    )
 
 
 def daily_revenue_window(
     spark: SparkSession, layout: Layout, start_date: str, end_date: str
 ) -> DataFrame:
     """Daily revenue for a date range from the stored fact, scanning only overlapping months."""
-    return daily_revenue_between(read_fact(spark, layout), start_date, end_date)
+    return daily_revenue(read_fact(spark, layout, start_date, end_date))
 
 
 def touched_months(src: Sources) -> DataFrame:

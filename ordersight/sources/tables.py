@@ -144,6 +144,18 @@ def replace_table(
     w.parquet(path)
 
 
+def full_refresh(df: DataFrame, path: str, skip_if_empty: bool = False) -> bool:
+    """Replace the table at ``path`` with ``df``; with ``skip_if_empty`` an empty ``df`` changes nothing.
+
+    Returns whether the table was written. The emptiness check reads at most
+    one row.
+    """
+    if skip_if_empty and df.isEmpty():
+        return False
+    replace_table(df, path)
+    return True
+
+
 def replace_partitions(
     df: DataFrame, path: str, partition_by: str, sort_within: list[str] | None = None
 ) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from ..operators.dedup import distinct_by_key, pick_per_key
+from ..operators.upsert import apply_changes
 from ..sources.schemas import ORDER_COLUMNS, ORDER_FIELDS, SOURCES
 from ..sources.tables import replace_table
 from .state_log import read_latest, run_to_log
@@ -50,20 +50,14 @@ def latest_change_stream(spark: SparkSession, changes_path: str) -> DataFrame:
 def current_orders_from_log(spark: SparkSession, copy: DataFrame, log_dir: str) -> DataFrame:
     """The orders copy with the latest logged change per order applied."""
     latest = read_latest(spark, log_dir, ["order_id"], LATEST_CHANGE_SCHEMA)
-    copy_rows = distinct_by_key(copy, ["order_id"]).select(
-        F.lit(0).alias("__from_feed"),
-        F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(False).alias("deleted"),
-        *ORDER_FIELDS,
-    )
-    feed_rows = latest.select(F.lit(1).alias("__from_feed"), "change_id", "deleted", *ORDER_FIELDS)
-    merged = pick_per_key(
-        copy_rows.unionByName(feed_rows),
+    return apply_changes(
+        copy,
+        latest,
         ["order_id"],
-        rank=[F.col("__from_feed"), F.col("change_id")],
-        columns=["deleted", *ORDER_FIELDS],
+        sequence=F.col("change_id"),
+        deleted=F.col("deleted"),
+        columns=ORDER_FIELDS,
     )
-    return merged.filter(~F.col("deleted")).select(*ORDER_FIELDS)
 
 
 def stream_order_changes_upsert(
