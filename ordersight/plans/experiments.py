@@ -5,7 +5,8 @@ experiment cells, each step a hash aggregation that combines rows map-side.
 Statistics are computed from per-arm sums in one small final aggregation;
 nothing is collected to the Spark driver.
 
-X5/X6-style cells count only users with a completed order, so they are not an
+The per-user and per-cell readouts (``user_metrics``, ``treatment_effect``)
+count only users with a completed order, so they are not an
 intention-to-treat estimate; ``intent_to_treat_effect`` gives that one.
 """
 
@@ -163,9 +164,9 @@ def experiment_significance(
 
     A pooled two-proportion z test on the multi-line order rate. With
     ``unit="user"`` the sample sizes are the arms' user counts while the rates
-    are pooled over orders (the published readout's convention); with
-    ``unit="order"`` both are over orders, which treats one user's orders as
-    independent.
+    are pooled over orders (so 35.38% against 80.01% with 822 and 853 users
+    gives z = 18.507); with ``unit="order"`` both are over orders, which
+    treats one user's orders as independent.
     """
     exposed = users.filter(F.col("is_exp_exposed") == 1)
     sums = exposed.agg(*_arm_sums(exposed, control, "c"), *_arm_sums(exposed, treatment, "t"))

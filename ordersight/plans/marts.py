@@ -175,7 +175,7 @@ def _copy_orders(src: Sources) -> DataFrame:
 # Reference SQL (DuckDB) for the wide fact, written as plain joins over the
 # source tables; the other reference queries read it as the CTE ``fct``.
 def fact_sql(orders_sql: str) -> str:
-    """The reference fact over a given set of orders (with or without changes applied)."""
+    """Reference SQL of the fact over a given set of orders (with or without changes applied)."""
     return _FACT_TEMPLATE.replace("{orders}", orders_sql)
 
 
