@@ -162,9 +162,23 @@ def addon_attach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def addon_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return metrics.addon_revenue_share(
+        marts.fct_order_items(src), src["products"], src["restaurants"]
+    )
+
+
 # Experiment readouts
 
 
+def experiment_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return exp.experiment_funnel_daily(
+        marts.fct_order_items(src), src["experiment_assignments"], src["experiment_exposures"]
+    )
+
+
 def _users(spark: SparkSession, source_dir: str) -> DataFrame:
     return exp.user_metrics(exp.order_summary(_fact(spark, source_dir)))
 

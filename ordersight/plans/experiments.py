@@ -627,6 +627,65 @@ def novelty_effect_weekly(fact: DataFrame) -> DataFrame:
     )
 
 
+def experiment_funnel_daily(
+    fact: DataFrame, assignments: DataFrame, exposures: DataFrame
+) -> DataFrame:
+    """Per experiment, variant and day: new assignments, first exposures and ordering.
+
+    A user counts in ``assigned_users`` on the day of their first assignment
+    and in ``exposed_users`` on the day of their first exposure (in the
+    variant of that first assignment); ``ordering_users``,
+    ``completed_orders`` and ``multi_item_orders`` count the day's completed
+    orders of assigned users. The three sources are unioned and reduced in
+    one aggregation, so no outer join is needed.
+    """
+    fa = first_assignment_per_user(assignments).filter(F.col("variant").isNotNull())
+    arms = fa.select("experiment_name", "user_id", "variant")
+    fe = first_exposure_per_user(exposures).filter(F.col("first_exposed_at").isNotNull())
+    orders = _completed_orders_by_user(fact).filter(
+        F.col("user_id").isNotNull() & F.col("order_timestamp").isNotNull()
+    )
+    zero = F.lit(0).cast("bigint")
+
+    def shape(df: DataFrame, day: str, assigned, exposed, user, orders_, multi) -> DataFrame:
+        return df.select(
+            "experiment_name",
+            "variant",
+            F.to_date(day).alias("day"),
+            assigned.cast("bigint").alias("assigned"),
+            exposed.cast("bigint").alias("exposed"),
+            user.alias("ordering_user"),
+            orders_.cast("bigint").alias("orders"),
+            multi.cast("bigint").alias("multi"),
+        )
+
+    none = F.lit(None).cast("bigint")
+    rows = (
+        shape(fa.filter(F.col("assigned_at").isNotNull()), "assigned_at", F.lit(1), zero, none, zero, zero)
+        .unionByName(
+            shape(fe.join(arms, ["experiment_name", "user_id"]), "first_exposed_at", zero, F.lit(1), none, zero, zero)
+        )
+        .unionByName(
+            shape(
+                orders.join(arms, "user_id"),
+                "order_timestamp",
+                zero,
+                zero,
+                F.col("user_id"),
+                F.lit(1),
+                (F.col("lines") >= 2).cast("int"),
+            )
+        )
+    )
+    return rows.groupBy("experiment_name", "variant", "day").agg(
+        F.sum("assigned").alias("assigned_users"),
+        F.sum("exposed").alias("exposed_users"),
+        F.count_distinct("ordering_user").alias("ordering_users"),
+        F.sum("orders").alias("completed_orders"),
+        F.sum("multi").alias("multi_item_orders"),
+    )
+
+
 def time_to_exposure(assignments: DataFrame, exposures: DataFrame) -> DataFrame:
     """Hours from assignment to first exposure, per experiment and variant."""
     fa = first_assignment_per_user(assignments).filter(F.col("assigned_at").isNotNull())
@@ -791,6 +850,32 @@ SELECT experiment_name, variant, exposed, {_CELL_SELECT}
 FROM um GROUP BY experiment_name, variant, exposed
 """
 
+EXPERIMENT_FUNNEL_DAILY_SQL = f"""
+WITH fa AS ({_FIRST_ASSIGNMENT}),
+arms AS (SELECT experiment_name, user_id, variant FROM fa WHERE variant IS NOT NULL),
+fe AS (SELECT experiment_name, user_id, min(exposed_at) AS first_exposed_at FROM experiment_exposures
+       WHERE user_id IS NOT NULL AND experiment_name IS NOT NULL GROUP BY ALL),
+o AS (SELECT order_id, user_id, order_timestamp, count(*) AS lines FROM fct
+      WHERE status = 'completed' AND user_id IS NOT NULL AND order_timestamp IS NOT NULL GROUP BY ALL),
+a AS (SELECT experiment_name, variant, CAST(assigned_at AS DATE) AS day, count(*) AS n FROM fa
+      WHERE variant IS NOT NULL AND assigned_at IS NOT NULL GROUP BY ALL),
+e AS (SELECT arms.experiment_name, arms.variant, CAST(fe.first_exposed_at AS DATE) AS day, count(*) AS n
+      FROM fe JOIN arms ON fe.experiment_name = arms.experiment_name AND fe.user_id = arms.user_id
+      WHERE fe.first_exposed_at IS NOT NULL GROUP BY ALL),
+d AS (SELECT arms.experiment_name, arms.variant, CAST(o.order_timestamp AS DATE) AS day,
+             count(DISTINCT o.user_id) AS users, count(*) AS orders, count(*) FILTER (WHERE o.lines >= 2) AS multi
+      FROM o JOIN arms ON o.user_id = arms.user_id GROUP BY ALL),
+k AS (SELECT experiment_name, variant, day FROM a UNION SELECT experiment_name, variant, day FROM e
+      UNION SELECT experiment_name, variant, day FROM d)
+SELECT k.experiment_name, k.variant, k.day, coalesce(a.n, 0) AS assigned_users, coalesce(e.n, 0) AS exposed_users,
+       coalesce(d.users, 0) AS ordering_users, coalesce(d.orders, 0) AS completed_orders,
+       coalesce(d.multi, 0) AS multi_item_orders
+FROM k
+LEFT JOIN a ON a.experiment_name = k.experiment_name AND a.variant = k.variant AND a.day = k.day
+LEFT JOIN e ON e.experiment_name = k.experiment_name AND e.variant = k.variant AND e.day = k.day
+LEFT JOIN d ON d.experiment_name = k.experiment_name AND d.variant = k.variant AND d.day = k.day
+"""
+
 INTENT_TO_TREAT_EFFECT_SQL = f"""
 WITH fa AS ({_FIRST_ASSIGNMENT}),
 o AS (SELECT order_id, user_id, count(*) AS lines, max(order_revenue) AS spend

@@ -340,6 +340,44 @@ def addon_attach_rate(
     )
 
 
+def addon_revenue_share(
+    fact: DataFrame,
+    products: DataFrame,
+    restaurants: DataFrame,
+    addon_category: str = "Add-ons",
+    status: str = COMPLETED,
+) -> DataFrame:
+    """Completed revenue and the share of it from add-on lines, per variant and exposure cell.
+
+    The carousel's revenue effect beyond the attach rate: how much of what
+    people pay comes from the add-ons it offers.
+    """
+    addon_ids = (
+        products.select("product_id", "restaurant_id")
+        .join(
+            restaurants.filter(F.col("category") == F.lit(addon_category)).select(
+                "restaurant_id"
+            ),
+            "restaurant_id",
+            "left_semi",
+        )
+        .select("product_id", F.lit(True).alias("is_addon"))
+        .dropDuplicates(["product_id"])
+    )
+    lines = _completed(fact, status).join(addon_ids, "product_id", "left")
+    per_cell = lines.groupBy("exp_variant", "is_exp_exposed").agg(
+        F.sum("item_revenue").alias("__all"),
+        F.sum(F.when(F.col("is_addon"), F.col("item_revenue"))).alias("__addon"),
+    )
+    return per_cell.select(
+        "exp_variant",
+        "is_exp_exposed",
+        money_double("__all").alias("total_revenue"),
+        money_double(F.coalesce(F.col("__addon"), F.lit(0))).alias("addon_revenue"),
+        pct(F.coalesce(F.col("__addon"), F.lit(0)), F.col("__all")).alias("addon_share_pct"),
+    )
+
+
 # Reference SQL (DuckDB) for the metrics above, each over the fact CTE ``fct``.
 # R2(x) is x rounded half to even at 2 decimals.
 def _r(expr: str, places: int = 2) -> str:
@@ -469,6 +507,17 @@ FROM (SELECT order_month, order_id, CAST(sum(item_revenue) AS DOUBLE) AS v FROM
 WHERE v IS NOT NULL GROUP BY order_month
 """
 
+ADDON_REVENUE_SHARE_SQL = f"""
+WITH addon AS (
+  SELECT DISTINCT p.product_id FROM products p JOIN restaurants r ON p.restaurant_id = r.restaurant_id
+  WHERE r.category = 'Add-ons'
+)
+SELECT exp_variant, is_exp_exposed, CAST(sum(item_revenue) AS DOUBLE) AS total_revenue,
+       CAST(coalesce(sum(item_revenue) FILTER (WHERE product_id IN (SELECT product_id FROM addon)), 0) AS DOUBLE) AS addon_revenue,
+       {_r("CAST(coalesce(sum(item_revenue) FILTER (WHERE product_id IN (SELECT product_id FROM addon)), 0) AS DOUBLE) / nullif(CAST(sum(item_revenue) AS DOUBLE), 0) * 100")} AS addon_share_pct
+FROM fct WHERE status = 'completed' GROUP BY exp_variant, is_exp_exposed
+"""
+
 ADDON_ATTACH_RATE_SQL = f"""
 WITH addon AS (
   SELECT p.product_id FROM products p JOIN restaurants r ON p.restaurant_id = r.restaurant_id

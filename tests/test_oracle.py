@@ -89,6 +89,8 @@ CASES = {
     "stream_daily_revenue": stream_sql.STREAM_DAILY_REVENUE_SQL,
     "stream_exposure_counts_hourly": stream_sql.STREAM_EXPOSURE_COUNTS_HOURLY_SQL,
     "stream_status_counts": stream_sql.STREAM_STATUS_COUNTS_SQL,
+    "experiment_funnel_daily": f(experiments.EXPERIMENT_FUNNEL_DAILY_SQL),
+    "addon_revenue_share": f(metrics.ADDON_REVENUE_SHARE_SQL),
 }
 
 
