@@ -20,6 +20,7 @@ from .plans import marts, metrics, quality, staging, stored
 from .plans import approx, models
 from .sources.tables import Sources, new_output_dir, replace_table
 from .streaming import exposures as stream_exposures
+from .streaming import order_deltas
 from .streaming import orders as stream_orders
 from .streaming.state_log import stream_glob
 
@@ -360,11 +361,21 @@ def stream_order_changes_upsert(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_orders.live_daily_revenue(stream_order_changes_upsert(spark, source_dir))
+    return order_deltas.stream_daily_revenue(
+        spark,
+        Sources(spark, source_dir)["food_orders"],
+        stream_glob(source_dir, "order_changes"),
+        new_output_dir(spark, "stream_daily_revenue"),
+    )
 
 
 def stream_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_orders.status_counts(stream_order_changes_upsert(spark, source_dir))
+    return order_deltas.stream_status_counts(
+        spark,
+        Sources(spark, source_dir)["food_orders"],
+        stream_glob(source_dir, "order_changes"),
+        new_output_dir(spark, "stream_status_counts"),
+    )
 
 
 def stream_exposure_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,25 +72,3 @@ def stream_order_changes_upsert(
     target = f"{out_dir}/current_orders"
     replace_table(current_orders_from_log(spark, copy, f"{out_dir}/latest_changes"), target)
     return spark.read.parquet(target)
-
-
-def live_daily_revenue(current: DataFrame) -> DataFrame:
-    """Per day: current completed orders and their exact order revenue.
-
-    Computed from the current orders, so an order that changes day or status
-    is counted only in its present state and a day whose orders all stop
-    being completed disappears.
-    """
-    return (
-        current.filter((F.col("status") == F.lit("completed")) & F.col("order_timestamp").isNotNull())
-        .groupBy(F.to_date("order_timestamp").alias("order_date"))
-        .agg(
-            F.count(F.lit(1)).alias("completed_orders"),
-            F.sum("total").cast("decimal(18,2)").alias("order_revenue"),
-        )
-    )
-
-
-def status_counts(current: DataFrame) -> DataFrame:
-    """Current orders per status (NULL status is its own group)."""
-    return current.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))

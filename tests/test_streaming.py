@@ -26,7 +26,7 @@ def _split(df, folder, parts, key):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is None, str(v)) for v in t))
 
 
 def test_order_stream_restart_matches_batch(spark, odd_dir):
@@ -45,6 +45,42 @@ def test_order_stream_restart_matches_batch(spark, odd_dir):
     assert len(parts) == 3
 
 
+def _split_interleaved(df, folder, parts, key):
+    """Write every row into one of ``parts`` files by ``key`` modulo ``parts``.
+
+    Arriving file by file, later files carry lower keys than earlier ones,
+    so changes reach the stream out of order.
+    """
+    for i in range(parts):
+        df.filter(F.col(key) % parts == parts - 1 - i).coalesce(1).write.parquet(f"{folder}/part{i}")
+
+
+def test_delta_stream_restart_with_late_rows_matches_batch(spark, odd_dir):
+    from ordersight.streaming import order_deltas
+
+    src = Sources(spark, odd_dir)
+    feed_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split_interleaved(src["order_changes"], f"{feed_dir}/staged", 3, "change_id")
+    copy = src["food_orders"]
+    order_deltas.stream_status_counts(spark, copy, f"{feed_dir}/staged/part[0]/*.parquet", out_dir)
+    order_deltas.stream_status_counts(spark, copy, f"{feed_dir}/staged/part[01]/*.parquet", out_dir)
+    counts = order_deltas.stream_status_counts(spark, copy, f"{feed_dir}/staged/part*/*.parquet", out_dir)
+    daily = order_deltas.stream_daily_revenue(spark, copy, f"{feed_dir}/staged/part*/*.parquet", out_dir)
+    current = apply_order_changes(copy, src["order_changes"])
+    want_counts = current.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))
+    assert _rows(counts) == _rows(want_counts.select(*counts.columns))
+    want_daily = (
+        current.filter((F.col("status") == "completed") & F.col("order_timestamp").isNotNull())
+        .groupBy(F.to_date("order_timestamp").alias("order_date"))
+        .agg(
+            F.count(F.lit(1)).alias("completed_orders"),
+            F.sum("total").cast("decimal(18,2)").alias("order_revenue"),
+        )
+    )
+    assert _rows(daily) == _rows(want_daily)
+
+
 def test_exposure_stream_restart_matches_batch(spark, odd_dir):
     src = Sources(spark, odd_dir)
     feed_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
