@@ -10,6 +10,7 @@ lost executor recomputes from the raw files, not from the sources.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def raw_load(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
+def raw_load(
+    spark: SparkSession, source_dir: str, layout: Layout, parallel_tables: int = 4
+) -> DataFrame:
     """Copy the eight source tables into a typed raw layer, one row per key.
 
     Each table is read with its declared schema, reduced to one row per key
@@ -77,8 +80,9 @@ def raw_load(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
     contents. An empty extract leaves its raw table as it was. Returns one
     row per table with the rows read and the rows the raw table now holds.
     """
-    counts = []
-    for name, spec in SOURCES.items():
+
+    def load(name: str) -> tuple[str, int, int]:
+        spec = SOURCES[name]
         source = extract_table(spark, source_dir, name)
         rows_read = source.count()
         target = layout.raw(name)
@@ -86,7 +90,12 @@ def raw_load(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
         rows_written = (
             read_stored(spark, target, spec.schema).count() if _exists(spark, target) else 0
         )
-        counts.append((name, rows_read, rows_written))
+        return name, rows_read, rows_written
+
+    # The tables are independent, so their jobs are submitted concurrently;
+    # the threads only submit jobs, the rows stay on the executors.
+    with ThreadPoolExecutor(max_workers=parallel_tables) as pool:
+        counts = list(pool.map(load, SOURCES))
     return spark.createDataFrame(counts, RAW_LOAD_SCHEMA)
 
 

@@ -127,15 +127,16 @@ def replace_table(
     """Replace the whole stored table at ``path`` with ``df``.
 
     With ``partition_by`` every partition is rewritten and partitions without
-    rows disappear (static overwrite). Rows are range-partitioned on the
-    partition column and the sort key, so a large month is split over many
-    tasks instead of landing in one, and each file is sorted for min/max
-    skipping.
+    rows disappear (static overwrite). Rows are rebalanced on the partition
+    column: adaptive execution groups each month's rows together, splits a
+    month larger than the advisory partition size over several tasks and
+    merges small ones, without a sampling pass over the input. Each file is
+    sorted for min/max skipping.
     """
     writer_df = df
     if partition_by is not None:
         order = [partition_by] + list(sort_within or [])
-        writer_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        writer_df = df.hint("rebalance", partition_by).sortWithinPartitions(*order)
     elif sort_within:
         writer_df = df.sortWithinPartitions(*sort_within)
     w = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -162,7 +163,7 @@ def replace_partitions(
     """Rewrite only the partitions that ``df`` has rows for; others stay as they are."""
     order = [partition_by] + list(sort_within or [])
     (
-        df.repartitionByRange(*order)
+        df.hint("rebalance", partition_by)
         .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
