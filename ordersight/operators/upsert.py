@@ -27,10 +27,13 @@ def apply_changes(
     harmless, and applying the same changes to the result again changes
     nothing.
 
-    Both inputs are unioned and reduced in one aggregation on ``keys``
-    (current rows rank below every change), so the merge costs one shuffle,
-    combined map-side. Write the result to a new location, never over an
-    input that is still being read.
+    Both inputs are unioned, hash-partitioned on ``keys`` and reduced in one
+    aggregation (current rows rank below every change), so the merge costs
+    one shuffle and its output stays partitioned by ``keys`` for the joins
+    that follow. A key has one current row and a handful of changes, so
+    combining before the shuffle would save little; the sort-based reduction
+    runs in parallel after it instead. Write the result to a new location,
+    never over an input that is still being read.
     """
     keys = list(keys)
     values = [c for c in columns if c not in keys]
@@ -49,7 +52,7 @@ def apply_changes(
         *values,
     )
     newest = pick_per_key(
-        base.unionByName(delta),
+        base.unionByName(delta).repartition(*keys),
         keys,
         rank=[F.col("__from_changes"), F.col("__seq")],
         columns=["__deleted", *values],
