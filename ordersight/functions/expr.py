@@ -98,7 +98,3 @@ def erfc_nonneg(x: Column) -> Column:
 def normal_two_sided_p(z: Column | str) -> Column:
     """Two-sided standard normal tail probability P(|Z| >= |z|)."""
     return erfc_nonneg(F.abs(col_(z)) / F.lit(math.sqrt(2.0)))
-
-
-def array_sorted_long(c: Column | str) -> Column:
-    return F.array_sort(col_(c))

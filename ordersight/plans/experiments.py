@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import chi_square_p_value, student_t_p_value
 from ..functions.expr import (
+    hours_between,
     micros_between,
     normal_two_sided_p,
     pct,
@@ -695,9 +696,7 @@ def time_to_exposure(assignments: DataFrame, exposures: DataFrame) -> DataFrame:
         .select(
             "experiment_name",
             "variant",
-            (micros_between("first_exposed_at", "assigned_at") / F.lit(3_600_000_000.0)).alias(
-                "hours"
-            ),
+            hours_between("first_exposed_at", "assigned_at").alias("hours"),
         )
     )
     return hours.groupBy("experiment_name", "variant").agg(

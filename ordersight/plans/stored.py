@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..operators.dedup import distinct_by_key
 from ..sources.schemas import SOURCES
@@ -28,7 +28,7 @@ from ..sources.tables import (
     replace_table,
 )
 from .changes import CURRENT_ORDERS_SQL, apply_order_changes
-from .marts import COPY_FACT_SQL, FACT_SORT, FCT_ORDER_ITEMS_SQL, build_fact, fct_order_items
+from .marts import COPY_FACT_SQL, FACT_SORT, FCT_ORDER_ITEMS_SQL, fct_order_items
 from .metrics import daily_revenue
 from .staging import STG_USERS_SQL, dim_users
 
@@ -40,15 +40,6 @@ RAW_LOAD_SCHEMA = StructType(
     ]
 )
 
-MART_COUNTS_SCHEMA = StructType(
-    [
-        StructField("mart", StringType(), False),
-        StructField("order_month", IntegerType(), True),
-        StructField("row_count", LongType(), False),
-    ]
-)
-
-
 @dataclass(frozen=True)
 class Layout:
     """Where one deployment keeps its stored tables."""
@@ -308,19 +299,3 @@ FROM months
 def build_copy_fact(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
     """Store the fact of the orders copy alone (no change feed applied)."""
     return store_fact(spark, fct_order_items(Sources(spark, source_dir), with_changes=False), layout)
-
-
-__all__ = [
-    "Layout",
-    "RawSources",
-    "build_copy_fact",
-    "build_fact",
-    "build_marts",
-    "daily_revenue_window",
-    "incremental_fact_refresh",
-    "raw_load",
-    "read_fact",
-    "store_dim_users",
-    "store_fact",
-    "touched_months",
-]
