@@ -15,9 +15,11 @@ proportion to its own rows.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -34,6 +36,10 @@ from ..operators.dedup import distinct_by_key
 from ..sources.schemas import SOURCES
 from .state_log import run_to_log
 
+# The state update runs inside tasks; shipping it by value means the
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DELTA_SCHEMA = StructType(
     [
         StructField("order_id", LongType()),
