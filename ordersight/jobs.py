@@ -173,6 +173,10 @@ def addon_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 # Experiment readouts
 
 
+def sequential_test_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.sequential_test_monitoring(_fact(spark, source_dir))
+
+
 def experiment_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return exp.experiment_funnel_daily(

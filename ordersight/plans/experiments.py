@@ -687,6 +687,78 @@ def experiment_funnel_daily(
     )
 
 
+def sequential_test_monitoring(
+    fact: DataFrame,
+    tau: float = 0.05,
+    alpha: float = 0.05,
+    control: str = CONTROL,
+    treatment: str = TREATMENT,
+) -> DataFrame:
+    """Always-valid p-value of the exposed multi-line rate difference, day by day.
+
+    A mixture sequential probability ratio test (normal mixture with prior
+    standard deviation ``tau`` on the rate difference): on each day, with the
+    exposed completed orders of both arms accumulated so far, the difference
+    of multi-line rates d and its variance V give the likelihood ratio
+    sqrt(V / (V + tau^2)) * exp(d^2 tau^2 / (2 V (V + tau^2))). The p-value is
+    the running minimum of 1 / ratio, so it can be read every day without
+    inflating false positives. Orders are first reduced to one row per day,
+    so the running window spans days, not orders.
+    """
+    per_order = (
+        fact.filter(
+            (F.col("status") == F.lit(COMPLETED))
+            & (F.col("is_exp_exposed") == 1)
+            & F.col("exp_variant").isin(control, treatment)
+            & F.col("order_timestamp").isNotNull()
+        )
+        .groupBy("order_id", "exp_variant", F.to_date("order_timestamp").alias("day"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    is_t = F.col("exp_variant") == F.lit(treatment)
+    multi = (F.col("lines") >= 2).cast("long")
+    daily = per_order.groupBy("day").agg(
+        F.count_if(~is_t).alias("c_day"),
+        F.sum(F.when(~is_t, multi).otherwise(0)).alias("cm_day"),
+        F.count_if(is_t).alias("t_day"),
+        F.sum(F.when(is_t, multi).otherwise(0)).alias("tm_day"),
+    )
+    upto = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = daily.select(
+        "day",
+        F.sum("c_day").over(upto).alias("control_orders"),
+        F.sum("cm_day").over(upto).alias("__cm"),
+        F.sum("t_day").over(upto).alias("treatment_orders"),
+        F.sum("tm_day").over(upto).alias("__tm"),
+    )
+    pc = ratio("__cm", "control_orders")
+    pt = ratio("__tm", "treatment_orders")
+    staged = cum.withColumns({"control_rate": pc, "treatment_rate": pt})
+    var = ratio(
+        F.col("treatment_rate") * (F.lit(1.0) - F.col("treatment_rate")), F.col("treatment_orders")
+    ) + ratio(F.col("control_rate") * (F.lit(1.0) - F.col("control_rate")), F.col("control_orders"))
+    t2 = F.lit(tau * tau)
+    diff = F.col("treatment_rate") - F.col("control_rate")
+    staged = staged.withColumns({"rate_difference": diff, "__v": var})
+    log_lr = F.lit(0.5) * F.log(F.col("__v") / (F.col("__v") + t2)) + (
+        F.col("rate_difference") * F.col("rate_difference") * t2
+    ) / (F.lit(2.0) * F.col("__v") * (F.col("__v") + t2))
+    p_day = F.when(F.col("__v") > 0, F.least(F.lit(1.0), F.exp(-log_lr))).otherwise(F.lit(1.0))
+    with_p = staged.withColumn("__p", p_day).withColumn(
+        "always_valid_p", F.min("__p").over(upto)
+    )
+    return with_p.select(
+        "day",
+        "control_orders",
+        "treatment_orders",
+        "control_rate",
+        "treatment_rate",
+        "rate_difference",
+        "always_valid_p",
+        (F.col("always_valid_p") < F.lit(alpha)).alias("significant"),
+    )
+
+
 def time_to_exposure(assignments: DataFrame, exposures: DataFrame) -> DataFrame:
     """Hours from assignment to first exposure, per experiment and variant."""
     fa = first_assignment_per_user(assignments).filter(F.col("assigned_at").isNotNull())
@@ -875,6 +947,43 @@ LEFT JOIN e ON e.experiment_name = k.experiment_name AND e.variant = k.variant A
 LEFT JOIN d ON d.experiment_name = k.experiment_name AND d.variant = k.variant AND d.day = k.day
 """
 
+SEQUENTIAL_TEST_MONITORING_SQL = """
+WITH o AS (
+  SELECT order_id, exp_variant, CAST(order_timestamp AS DATE) AS day, count(*) AS lines FROM fct
+  WHERE status = 'completed' AND is_exp_exposed = 1 AND exp_variant IN ('control', 'treatment')
+    AND order_timestamp IS NOT NULL
+  GROUP BY ALL
+),
+d AS (
+  SELECT day,
+         count(*) FILTER (WHERE exp_variant = 'control') AS c, count(*) FILTER (WHERE exp_variant = 'control' AND lines >= 2) AS cm,
+         count(*) FILTER (WHERE exp_variant = 'treatment') AS t, count(*) FILTER (WHERE exp_variant = 'treatment' AND lines >= 2) AS tm
+  FROM o GROUP BY day
+),
+c AS (
+  SELECT day, sum(c) OVER w AS control_orders, sum(cm) OVER w AS cm, sum(t) OVER w AS treatment_orders, sum(tm) OVER w AS tm
+  FROM d WINDOW w AS (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+r AS (
+  SELECT *, CAST(cm AS DOUBLE) / nullif(control_orders, 0) AS control_rate,
+            CAST(tm AS DOUBLE) / nullif(treatment_orders, 0) AS treatment_rate FROM c
+),
+v AS (
+  SELECT *, treatment_rate - control_rate AS rate_difference,
+         treatment_rate * (1 - treatment_rate) / nullif(treatment_orders, 0)
+           + control_rate * (1 - control_rate) / nullif(control_orders, 0) AS var FROM r
+),
+p AS (
+  SELECT *, CASE WHEN var > 0 THEN least(1.0, exp(-(0.5 * ln(var / (var + 0.0025))
+              + rate_difference * rate_difference * 0.0025 / (2 * var * (var + 0.0025))))) ELSE 1.0 END AS p_day
+  FROM v
+)
+SELECT day, control_orders, treatment_orders, control_rate, treatment_rate, rate_difference,
+       min(p_day) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS always_valid_p,
+       min(p_day) OVER (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) < 0.05 AS significant
+FROM p
+"""
+
 INTENT_TO_TREAT_EFFECT_SQL = f"""
 WITH fa AS ({_FIRST_ASSIGNMENT}),
 o AS (SELECT order_id, user_id, count(*) AS lines, max(order_revenue) AS spend

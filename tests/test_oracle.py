@@ -91,6 +91,7 @@ CASES = {
     "stream_status_counts": stream_sql.STREAM_STATUS_COUNTS_SQL,
     "experiment_funnel_daily": f(experiments.EXPERIMENT_FUNNEL_DAILY_SQL),
     "addon_revenue_share": f(metrics.ADDON_REVENUE_SHARE_SQL),
+    "sequential_test_monitoring": f(experiments.SEQUENTIAL_TEST_MONITORING_SQL),
 }
 
 

@@ -112,6 +112,20 @@ def test_bootstrap_interval_brackets_the_lift(spend_rows):
     assert again == r
 
 
+def test_sequential_p_value_only_falls(spark):
+    from ordersight import jobs
+
+    from .oracle import data_dir
+
+    rows = jobs.sequential_test_monitoring(spark, data_dir("sf0.01")).orderBy("day").collect()
+    ps = [r.always_valid_p for r in rows]
+    assert all(0.0 <= p <= 1.0 for p in ps)
+    assert all(b <= a for a, b in zip(ps, ps[1:]))
+    assert all(r.significant == (r.always_valid_p < 0.05) for r in rows)
+    orders = [r.control_orders + r.treatment_orders for r in rows]
+    assert orders == sorted(orders)
+
+
 def test_sample_ratio_mismatch(spark):
     rows = []
     for i in range(100):
