@@ -173,6 +173,10 @@ def addon_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 # Experiment readouts
 
 
+def restaurant_cross_sell_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.restaurant_cross_sell_effect(_fact(spark, source_dir))
+
+
 def sequential_test_monitoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return exp.sequential_test_monitoring(_fact(spark, source_dir))
 

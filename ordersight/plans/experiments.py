@@ -142,10 +142,20 @@ def treatment_effect(users: DataFrame) -> DataFrame:
     return _cell_readout(users, ["exp_variant", "is_exp_exposed"])
 
 
-def treatment_effect_by_segment(fact: DataFrame) -> DataFrame:
-    """The treatment-effect readout split by the user's cleaned city."""
-    users = user_metrics(order_summary(fact, ["user_city"]), ["user_city"])
-    return _cell_readout(users, ["user_city", "exp_variant", "is_exp_exposed"])
+def treatment_effect_by_segment(fact: DataFrame, segment: str = "user_city") -> DataFrame:
+    """The treatment-effect readout split by a segment column of the fact.
+
+    With the user's cleaned city a user sits in one segment; with an order
+    attribute such as ``restaurant_category`` a user is counted in every
+    segment they ordered in.
+    """
+    users = user_metrics(order_summary(fact, [segment]), [segment])
+    return _cell_readout(users, [segment, "exp_variant", "is_exp_exposed"])
+
+
+def restaurant_cross_sell_effect(fact: DataFrame) -> DataFrame:
+    """The cross-sell readout per category of the restaurant ordered from."""
+    return treatment_effect_by_segment(fact, "restaurant_category")
 
 
 def _arm_sums(users: DataFrame, arm: str, prefix: str) -> list[Column]:
@@ -833,19 +843,25 @@ SELECT exp_variant, is_exp_exposed, {_CELL_SELECT}
 FROM um GROUP BY exp_variant, is_exp_exposed
 """
 
-TREATMENT_EFFECT_BY_SEGMENT_SQL = f"""
+def _segment_readout_sql(segment: str) -> str:
+    return f"""
 WITH um AS (
-  SELECT user_city, user_id, exp_variant, is_exp_exposed, count(*) AS completed_orders,
+  SELECT {segment}, user_id, exp_variant, is_exp_exposed, count(*) AS completed_orders,
          count(*) FILTER (WHERE item_count >= 2) AS multi_item_orders, sum(spend) AS total_spend
-  FROM (SELECT user_city, order_id, user_id, exp_variant, is_exp_exposed, count(*) AS item_count,
+  FROM (SELECT {segment}, order_id, user_id, exp_variant, is_exp_exposed, count(*) AS item_count,
                max(order_revenue) AS spend
         FROM fct WHERE status = 'completed' AND exp_variant IS NOT NULL GROUP BY ALL)
   GROUP BY ALL
 )
-SELECT user_city, exp_variant, is_exp_exposed, {_CELL_SELECT}
-FROM um GROUP BY user_city, exp_variant, is_exp_exposed
+SELECT {segment}, exp_variant, is_exp_exposed, {_CELL_SELECT}
+FROM um GROUP BY {segment}, exp_variant, is_exp_exposed
 """
 
+
+TREATMENT_EFFECT_BY_SEGMENT_SQL = _segment_readout_sql("user_city")
+
+RESTAURANT_CROSS_SELL_EFFECT_SQL = _segment_readout_sql("restaurant_category")
+
 GUARDRAIL_METRICS_SQL = f"""
 SELECT exp_variant, is_exp_exposed, count(DISTINCT order_id) AS orders,
        {_pct_sql("count(DISTINCT order_id) FILTER (WHERE status = 'cancelled')", 'count(DISTINCT order_id)')} AS cancelled_pct,

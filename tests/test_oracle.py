@@ -92,6 +92,7 @@ CASES = {
     "experiment_funnel_daily": f(experiments.EXPERIMENT_FUNNEL_DAILY_SQL),
     "addon_revenue_share": f(metrics.ADDON_REVENUE_SHARE_SQL),
     "sequential_test_monitoring": f(experiments.SEQUENTIAL_TEST_MONITORING_SQL),
+    "restaurant_cross_sell_effect": f(experiments.RESTAURANT_CROSS_SELL_EFFECT_SQL),
 }
 
 
