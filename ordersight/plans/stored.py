@@ -28,7 +28,8 @@ from ..sources.tables import (
     replace_table,
 )
 from .changes import CURRENT_ORDERS_SQL, apply_order_changes
-from .marts import COPY_FACT_SQL, FACT_SORT, FCT_ORDER_ITEMS_SQL, fct_order_items
+from ..functions.expr import month_key
+from .marts import COPY_FACT_SQL, FACT_SORT, FCT_ORDER_ITEMS_SQL, build_fact, fct_order_items
 from .metrics import daily_revenue
 from .staging import STG_USERS_SQL, dim_users
 
@@ -214,22 +215,33 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list[i
 def incremental_fact_refresh(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
     """Bring the stored fact up to date with the change feed, rewriting only touched months.
 
-    The touched months are computed on the executors and semi-joined to the
-    new fact, so only their rows are rebuilt (Catalyst pushes the month
-    condition down to the orders side); a dynamic partition overwrite then
-    replaces exactly those month folders and leaves every other file as it
-    was. Running it again with the same feed rewrites the same months with
-    the same rows. Returns rows before and after per touched month.
+    The touched months (one small row per month) are found on the executors;
+    the current orders are filtered to those months before they meet the
+    order lines, so only the touched part of the fact is rebuilt, and a
+    small filtered order side can be broadcast at runtime instead of
+    shuffling the lines. A dynamic partition overwrite then replaces exactly
+    those month folders and leaves every other file as it was. Running it
+    again with the same feed rewrites the same months with the same rows.
+    Returns rows before and after per touched month.
     """
     src = Sources(spark, source_dir)
     months = touched_months(src)
-
-    def in_touched(df: DataFrame) -> DataFrame:
-        return df.join(months, df["order_month"].eqNullSafe(months["order_month"]), "left_semi")
+    touched = [r["order_month"] for r in months.collect()]
+    listed = [m for m in touched if m is not None]
+    month = month_key("order_timestamp")
+    in_months = month.isin(listed) if listed else F.lit(False)
+    if None in touched:
+        in_months = in_months | F.col("order_timestamp").isNull()
 
     def month_counts(name: str) -> DataFrame:
         return (
-            in_touched(read_fact(spark, layout))
+            read_fact(spark, layout)
+            .join(months, "order_month", "left_semi")
+            .unionByName(
+                read_fact(spark, layout).filter(
+                    F.col("order_month").isNull() & F.lit(None in touched)
+                )
+            )
             .groupBy("order_month")
             .agg(F.count(F.lit(1)).alias(name))
         )
@@ -237,7 +249,16 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, layout: Layou
     # The counts before must be taken before the files change; they are one
     # small row per touched month.
     before = spark.createDataFrame(month_counts("rows_before").collect(), "order_month int, rows_before bigint")
-    fresh = in_touched(fct_order_items(src))
+    orders = apply_order_changes(src["food_orders"], src["order_changes"]).filter(in_months)
+    fresh = build_fact(
+        src["order_items"],
+        orders,
+        src["users"],
+        src["products"],
+        src["restaurants"],
+        src["experiment_assignments"],
+        src["experiment_exposures"],
+    )
     path = layout.mart("fct_order_items")
     replace_partitions(fresh, path, "order_month", FACT_SORT)
     # A touched month whose orders all moved away or were deleted gets no
