@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.cities import canonical_city
 from ..functions.expr import month_key
+from ..operators.skew import join_salting_hot_keys, top_keys
 from ..sources.tables import Sources
 from .assignments import XSELL, exposed_flag, user_experiment_state
 from .changes import CURRENT_ORDERS_SQL, apply_order_changes
@@ -55,9 +56,10 @@ def wide_orders(
 
     The cleaned users, the first assignment and the first exposure are
     reduced together in one aggregation on ``user_id``; orders then meet them
-    in one join on ``user_id`` (adaptive execution splits a user holding a
-    large share of orders). Restaurants are a small fixed catalogue, looked
-    up by the order's restaurant and broadcast when Spark finds it small.
+    in one join on ``user_id``, with the most frequent users salted so that a
+    user holding a large share of orders is spread over many tasks.
+    Restaurants are a small fixed catalogue, looked up by the order's
+    restaurant and broadcast when Spark finds it small.
     """
     # Repeated user rows are exact copies; the per-user aggregation collapses them.
     cleaned = users.select(
@@ -71,9 +73,17 @@ def wide_orders(
     cats = restaurants.select(
         "restaurant_id", F.col("category").alias("restaurant_category")
     ).dropDuplicates(["restaurant_id"])
+    # A few users place a large share of orders: their orders are salted over
+    # many tasks instead of all landing in the one partition of their user.
+    with_users = join_salting_hot_keys(
+        orders,
+        per_user,
+        "user_id",
+        top_keys(orders.select("user_id"), "user_id"),
+        spread_by=["order_id"],
+    )
     return (
-        orders.join(per_user, "user_id", "left")
-        .join(cats, "restaurant_id", "left")
+        with_users.join(cats, "restaurant_id", "left")
         .select(
             "order_id",
             "user_id",
