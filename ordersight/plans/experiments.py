@@ -27,6 +27,7 @@ from ..functions.expr import (
     round_half_even,
 )
 from ..operators.percentiles import nearest_rank
+from ..operators.skew import join_salting_hot_keys, top_keys
 from ..sources.schemas import LINE_MONEY
 from .assignments import XSELL, first_assignment_per_user, first_exposure_per_user
 from .metrics import COMPLETED
@@ -552,19 +553,35 @@ def cuped_adjusted_effect(
         .select("user_id", "variant", "assigned_at")
     )
     orders = _completed_orders_by_user(fact).select(
-        "user_id", "order_timestamp", F.coalesce(F.col("spend"), F.lit(0)).alias("spend")
+        "order_id",
+        "user_id",
+        "order_timestamp",
+        F.coalesce(F.col("spend"), F.lit(0)).alias("spend"),
     )
-    per_user = (
-        users.join(orders, "user_id", "left")
-        .groupBy("user_id", "variant")
-        .agg(
-            F.sum(
-                F.when(F.col("order_timestamp") < F.col("assigned_at"), F.col("spend")).otherwise(0)
-            ).cast("double").alias("x"),
-            F.sum(
-                F.when(F.col("order_timestamp") >= F.col("assigned_at"), F.col("spend")).otherwise(0)
-            ).cast("double").alias("y"),
-        )
+    # Orders meet their user's assignment time through a join that salts the
+    # most frequent users; the per-user sums are then combined map-side, and
+    # only one row per user is joined back to the assigned users.
+    timed = join_salting_hot_keys(
+        orders,
+        users.select("user_id", "assigned_at"),
+        "user_id",
+        top_keys(orders.select("user_id"), "user_id"),
+        spread_by=["order_id"],
+        how="inner",
+    )
+    sums = timed.groupBy("user_id").agg(
+        F.sum(
+            F.when(F.col("order_timestamp") < F.col("assigned_at"), F.col("spend")).otherwise(0)
+        ).alias("__x"),
+        F.sum(
+            F.when(F.col("order_timestamp") >= F.col("assigned_at"), F.col("spend")).otherwise(0)
+        ).alias("__y"),
+    )
+    per_user = users.join(sums, "user_id", "left").select(
+        "user_id",
+        "variant",
+        F.coalesce(F.col("__x"), F.lit(0)).cast("double").alias("x"),
+        F.coalesce(F.col("__y"), F.lit(0)).cast("double").alias("y"),
     )
     arm = per_user.groupBy("variant").agg(
         F.count(F.lit(1)).alias("users"),

@@ -44,10 +44,20 @@ def check_constraints(src: Sources) -> DataFrame:
             parent_keys = (
                 src[parent].select(F.col(parent_key).alias(column)).filter(F.col(column).isNotNull()).distinct()
             )
-            orphans = df.select(column).filter(F.col(column).isNotNull()).join(
-                parent_keys, column, "left_anti"
+            # Rows are counted per key first (map-side combined), so a key
+            # holding a large share of the rows is one row in the anti join.
+            per_key = (
+                df.select(column)
+                .filter(F.col(column).isNotNull())
+                .groupBy(column)
+                .agg(F.count(F.lit(1)).alias("__rows"))
+            )
+            orphans = per_key.join(parent_keys, column, "left_anti")
+            parts.append(
+                orphans.agg(
+                    *_row(name, f"fk_{name}_{column}", F.coalesce(F.sum("__rows"), F.lit(0)))
+                )
             )
-            parts.append(orphans.agg(*_row(name, f"fk_{name}_{column}", F.count(F.lit(1)))))
         for column in spec.not_null:
             parts.append(
                 df.agg(*_row(name, f"nn_{name}_{column}", F.count_if(F.col(column).isNull())))
