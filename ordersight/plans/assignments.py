@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expr import hash_bucket
 from ..operators.dedup import earliest_first, pick_per_key
+from ..operators.skew import join_salting_hot_keys, top_keys
 from .changes import CURRENT_ORDERS_SQL
 
 XSELL = "xsell_reco_v1"
@@ -171,9 +172,12 @@ def attribute_exposure(
     time, so control users can be exposed too.
     """
     state = user_experiment_state(assignments, exposures, experiment)
+    orders = current_orders.select("order_id", "user_id", "order_timestamp")
+    joined = join_salting_hot_keys(
+        orders, state, "user_id", top_keys(orders.select("user_id"), "user_id"), spread_by=["order_id"]
+    )
     return (
-        current_orders.select("order_id", "user_id", "order_timestamp")
-        .join(state, "user_id", "left")
+        joined
         .select(
             "order_id",
             "user_id",
