@@ -30,11 +30,12 @@ def join_salting_hot_keys(
     spread_by: Sequence[str],
     how: str = "left",
     buckets: int = SALT_BUCKETS,
+    unique_small: bool = True,
 ) -> DataFrame:
     """``big.join(small, key, how)`` with the rows of ``hot`` keys spread over ``buckets`` tasks.
 
-    ``small`` has at most one row per key and ``hot`` at most a few hundred
-    keys. Rows of ``big`` with a hot key get a salt from hashing
+    ``small`` has at most one row per key (or, with ``unique_small=False``, a
+    few rows per key) and ``hot`` at most a few hundred keys. Rows of ``big`` with a hot key get a salt from hashing
     ``spread_by``; the matching rows of ``small`` are copied once per salt,
     so the join on (key, salt) sends a hot key to ``buckets`` partitions
     instead of one. Other keys keep salt 0 and are joined as usual.
@@ -51,17 +52,16 @@ def join_salting_hot_keys(
         ).otherwise(F.lit(0).cast("bigint")),
     ).drop("__hot")
     values = [c for c in small.columns if c != key]
-    salted_small = (
-        small.join(flag, key, "left")
-        .withColumn(
-            "__salt",
-            F.explode(
-                F.when(
-                    F.col("__hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
-                ).otherwise(F.array(F.lit(0).cast("bigint")))
-            ),
-        )
-        .groupBy(key, "__salt")
-        .agg(*[F.first(c).alias(c) for c in values])
+    replicated = small.join(flag, key, "left").withColumn(
+        "__salt",
+        F.explode(
+            F.when(
+                F.col("__hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1).cast("bigint"))
+            ).otherwise(F.array(F.lit(0).cast("bigint")))
+        ),
     )
+    if unique_small:
+        salted_small = replicated.groupBy(key, "__salt").agg(*[F.first(c).alias(c) for c in values])
+    else:
+        salted_small = replicated.drop("__hot")
     return salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")

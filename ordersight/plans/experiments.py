@@ -404,9 +404,19 @@ def experiment_readout(fact: DataFrame, assignments: DataFrame, exposures: DataF
         .select("experiment_name", "user_id", "variant")
     )
     fe = first_exposure_per_user(exposures).select("experiment_name", "user_id", "first_exposed_at")
+    # Both sides are grouped by (experiment, user), so this join needs no
+    # shuffle; it leaves a few rows per user, one per experiment.
+    arms = fa.join(fe, ["experiment_name", "user_id"], "left")
     per_order = (
-        orders.join(fa, "user_id")
-        .join(fe, ["experiment_name", "user_id"], "left")
+        join_salting_hot_keys(
+            orders,
+            arms,
+            "user_id",
+            top_keys(orders.select("user_id"), "user_id"),
+            spread_by=["order_id"],
+            how="inner",
+            unique_small=False,
+        )
         .withColumn(
             "exposed",
             F.when(
