@@ -26,7 +26,7 @@ from ordersight.llm import text as tx
 #: How texts split into words before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RESULT = "doc_id long, ids array<int>, decoded binary"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 1_000_000  # about 200 bytes each
 
 MERGE = """
 WITH RECURSIVE state(step, word, place, id, after, next_id) AS (
