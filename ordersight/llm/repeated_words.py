@@ -95,17 +95,19 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
         return whole[keep], ids[first:stop][rows[keep]]
 
     docs = docs.where("doc is not null")
-    group = Window.partitionBy("key", F.greatest("mark", F.lit(1)))
+    group = Window.partitionBy("key", "part")  # one partitioning serves both bounds
+    part = F.greatest("mark", F.lit(1)).alias("part")
     short = (
         docs.mapInArrow(seen(halves), SEEN)
-        .withColumn("least", F.min("doc").over(group))
-        .withColumn("most", F.max("doc").over(group))
+        .select("key", "doc", "mark", part)
+        .select("*", F.min("doc").over(group).alias("least"), F.max("doc").over(group).alias("most"))
         .where("mark > 0 or least < most")
     )
     alive = stored(short.groupBy("doc").agg(F.collect_list("key").alias("keys")), "half-windows")
     full = (
         docs.join(alive, "doc")
         .mapInArrow(seen(wholes), SEEN)
+        .select("key", "doc", "mark", part)
         .withColumn("least", F.min("doc").over(group))
         .where("mark > 1 or least < doc")
     )
