@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.sources.tables import new_output_dir
 
 
+def release(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps.
+
+    It does so once the driver drops its references to them. The event queue
+    holds the last query for a moment longer.
+    """
+    time.sleep(0.2)
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the session's checkpoint folder and read it back.
 
@@ -15,6 +29,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
-    # Spark deletes a finished step's shuffle files when the driver's JVM drops its references.
-    df.sparkSession.sparkContext._jvm.System.gc()
+    release(df.sparkSession)
     return df.sparkSession.read.schema(df.schema).parquet(path)
