@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ordersight.llm import text as tx
 
 TERMS = 1 << 16  # words share this many hashed terms
-RANK = 96
+RANK = 64
 PASSAGE, STEP = 24, 12  # words of a passage and from one to the next
 BLOCK = 4000  # items that a task holds at a time
 LEAKS = "doc_id long, item_id long, cosine double, overlap double, answered boolean"
@@ -30,8 +30,9 @@ LEAKS = "doc_id long, item_id long, cosine double, overlap double, answered bool
 
 def terms_of(data: np.ndarray, bounds: np.ndarray, roll: tx.RollingHash) -> tuple[np.ndarray, np.ndarray]:
     """Row and 64-bit code of every word; ASCII letters count as lower case, other ASCII marks as blanks."""
-    starts, ends, rows = tx.words(WORDS[data], bounds)
-    return rows, roll.words(WORDS[data], starts, ends)
+    data = WORDS[data]
+    starts, ends, rows = tx.words(data, bounds)
+    return rows, roll.words(data, starts, ends)
 
 
 WORDS = tx.LOWER.copy()
@@ -50,7 +51,8 @@ def term_weights(docs: DataFrame) -> np.ndarray:
         for b in batches:
             for first, stop, data, bounds in tx.slices(b.column("text")):
                 rows, codes = terms_of(data, bounds, roll)
-                n += np.bincount(np.unique(rows * TERMS + term(codes)) % TERMS, minlength=TERMS)
+                held = np.sort(rows * TERMS + term(codes))
+                n += np.bincount(held[np.diff(held, prepend=-1) > 0] % TERMS, minlength=TERMS)
                 total += stop - first
         at = np.flatnonzero(n)
         yield tx.batch("term int, n long", np.r_[at, -1].astype(np.int32), np.r_[n[at], total])
@@ -126,7 +128,7 @@ def answer_of(text: str) -> str:
     return parts[-1] if len(parts) > 1 else ""
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.65, overlap: float = 0.8, answered: float = 0.6) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.75, overlap: float = 0.8, answered: float = 0.6) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
@@ -148,6 +150,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.65, overlap:
     def search(given: list[tuple[int, str]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roll, vectors = tx.RollingHash(), space.value
+            known = vectors.any(axis=1)
             words = lambda texts: terms_of(*tx.buffers(pa.array(texts, pa.string())), roll)
             rows, codes = words([t for _, t in given])
             ends = np.searchsorted(rows, np.arange(len(given) + 1))
@@ -165,26 +168,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.65, overlap:
                     head = np.r_[0, np.flatnonzero((np.arange(len(rows)) - begin[rows])[1:] % STEP == 0) + 1] if len(rows) else rows
                     if not len(head):
                         continue
-                    part = np.add.reduceat(vectors[term(codes)], head, axis=0)
+                    at = term(codes)
+                    told = np.flatnonzero(known[at])  # other words are in no item
+                    step = np.searchsorted(head, told, "right") - 1
+                    first_told = np.flatnonzero(np.diff(step, prepend=-1) > 0)
+                    part = np.zeros((len(head), RANK), dtype=np.float32)
+                    if len(told):
+                        part[step[first_told]] = np.add.reduceat(vectors[at[told]], first_told, axis=0)
                     joint = part.copy()  # a passage is two steps of one text
                     same = np.flatnonzero(rows[head[1:]] == rows[head[:-1]])
                     joint[same] += part[same + 1]
                     joint /= np.linalg.norm(joint, axis=1, keepdims=True) + 1e-9
                     near = joint @ targets.T
-                    for at, i in zip(*np.nonzero(near >= cosine)):
-                        row, item = rows[head[at]], wanted[i]
-                        low = max(begin[row], head[at] - item.size)
-                        high = min(begin[row + 1], head[at] + PASSAGE + item.size)
+                    for k, i in zip(*np.nonzero(near >= cosine)):
+                        row, item = rows[head[k]], wanted[i]
+                        low = max(begin[row], head[k] - item.size)
+                        high = min(begin[row + 1], head[k] + PASSAGE + item.size)
                         found = codes[low:high]
                         share = item.common(found) / item.size
                         if share < answered:
                             continue
                         span = item.size + item.size // 4 + 1  # the same within a stretch of the item's length
-                        share = max(item.common(found[k : k + span]) for k in range(0, max(1, len(found) - span + item.size // 8 + 1), max(1, item.size // 8))) / item.size
-                        told = bool(item.answer) and item.answer in found.tobytes()
-                        if share >= overlap or (told and share >= answered):
+                        share = max(item.common(found[j : j + span]) for j in range(0, max(1, len(found) - span + item.size // 8 + 1), max(1, item.size // 8))) / item.size
+                        answer = bool(item.answer) and item.answer in found.tobytes()
+                        if share >= overlap or (answer and share >= answered):
                             key = ids[first + row], given[i][0]
-                            best[key] = max(best.get(key, (0.0, 0.0, False)), (share, float(near[at, i]), told))
+                            best[key] = max(best.get(key, (0.0, 0.0, False)), (share, float(near[k, i]), answer))
                 if best:
                     yield tx.batch(LEAKS, *map(list, zip(*((d, i, c, s, t) for (d, i), (s, c, t) in best.items()))))
 

@@ -13,7 +13,6 @@ from ordersight.llm.quality import score_quality
 from ordersight.llm.site_lines import drop_boilerplate
 from ordersight.llm.toxicity import Grammar, INSULTS, score_toxicity
 
-ALL = F.lit(True)
 
 
 def test_boilerplate_lines(spark):
@@ -116,7 +115,7 @@ def test_scores_of_held_out_texts(spark, score, label, bad):
     held_out = [i for i in range(0, 240, 4)]
     right = sum((got[i] >= 0.5) == ((i % 3 != 0) == bool(label)) for i in held_out)
     assert right >= 0.95 * len(held_out)
-    assert len(score(docs, labels.limit(0), ALL).collect()) == 243
+    assert len(score(docs, labels.limit(0), F.lit(True)).collect()) == 243
 
 
 def test_clauses_are_told_apart():
