@@ -178,7 +178,8 @@ def experiment_significance(
     ``unit="user"`` the sample sizes are the arms' user counts while the rates
     are pooled over orders (so 35.38% against 80.01% with 822 and 853 users
     gives z = 18.507); with ``unit="order"`` both are over orders, which
-    treats one user's orders as independent.
+    treats one user's orders as independent. All five are null when an arm is
+    empty or when no order, or every order, has several lines.
     """
     exposed = users.filter(F.col("is_exp_exposed") == 1)
     sums = exposed.agg(*_arm_sums(exposed, control, "c"), *_arm_sums(exposed, treatment, "t"))
@@ -217,9 +218,7 @@ def experiment_significance(
     return with_pool.withColumn("z_score", z).select(
         "control_users",
         "treatment_users",
-        "control_rate",
-        "treatment_rate",
-        "revenue_lift",
+        *(F.when(valid, F.col(c)).alias(c) for c in ("control_rate", "treatment_rate", "revenue_lift")),
         "z_score",
         normal_two_sided_p(F.col("z_score")).alias("p_value"),
     )

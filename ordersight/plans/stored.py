@@ -13,6 +13,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -55,11 +56,14 @@ class Layout:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether the folder is there; any other failure to read it is an error."""
     try:
-        spark.read.parquet(path)
-        return True
-    except Exception:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
+    return True
 
 
 def raw_load(
@@ -99,7 +103,10 @@ class RawSources(Sources):
         self.layout = layout
 
     def __getitem__(self, table: str) -> DataFrame:
-        return read_stored(self.spark, self.layout.raw(table), SOURCES[table].schema)
+        path, schema = self.layout.raw(table), SOURCES[table].schema
+        if not _exists(self.spark, path):  # no extract has had rows yet
+            return self.spark.createDataFrame([], schema)
+        return read_stored(self.spark, path, schema)
 
 
 def store_dim_users(spark: SparkSession, users: DataFrame, layout: Layout) -> DataFrame:
@@ -113,7 +120,7 @@ def store_fact(spark: SparkSession, fact: DataFrame, layout: Layout) -> DataFram
     """Replace the stored fact, partitioned by month and sorted within files."""
     path = layout.mart("fct_order_items")
     replace_table(fact, path, partition_by="order_month", sort_within=FACT_SORT)
-    return spark.read.parquet(path)
+    return read_stored(spark, path, fact.schema)
 
 
 def build_marts(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
@@ -183,7 +190,7 @@ def touched_months(src: Sources) -> DataFrame:
     )
 
 
-def clear_partitions(spark: SparkSession, path: str, column: str, values: list[int]) -> None:
+def clear_partitions(spark: SparkSession, path: str, column: str, values: list[int | None]) -> None:
     """Empty the given partitions of a partitioned Parquet table, leaving the others.
 
     The folder is registered as a temporary external table and each
@@ -195,7 +202,8 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list[i
     schema = spark.read.parquet(path).schema
     name = f"refresh_{uuid.uuid4().hex[:12]}"
     data_cols = [f for f in schema.fields if f.name != column]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    # As text, the partition column can also name the partition of nulls.
+    ddl = ", ".join(f"`{f.name}` {'string' if f.name == column else f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
@@ -204,7 +212,7 @@ def clear_partitions(spark: SparkSession, path: str, column: str, values: list[i
         select = ", ".join(f"`{f.name}`" for f in data_cols)
         for value in values:
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(value)}) "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {'NULL' if value is None else repr(str(value))}) "
                 f"SELECT {select} FROM {empty_view}"
             )
         spark.catalog.dropTempView(empty_view)
@@ -265,7 +273,7 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, layout: Layou
     # files from the dynamic overwrite; its old files are cleared explicitly.
     kept = {r["order_month"] for r in fresh.select("order_month").distinct().collect()}
     stored_months = {r["order_month"] for r in before.collect()}
-    emptied = sorted(m for m in stored_months - kept if m is not None)
+    emptied = list(stored_months - kept)
     if emptied:
         clear_partitions(spark, path, "order_month", emptied)
     after = month_counts("rows_after")

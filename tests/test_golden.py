@@ -218,6 +218,38 @@ def test_refresh_removes_a_month_that_empties(spark):
     assert rows == sorted(r.item_id for r in jobs.fct_order_items(spark, folder).collect())
 
 
+def test_refresh_moves_the_last_order_without_a_time(spark):
+    from ordersight.plans import stored
+    from ordersight.sources.tables import new_output_dir
+
+    untimed = [(90, 1, 1, None, "completed", money("5.00"), "ios", 1)]
+    timed = [(40, "update", ts("2026-02-06 00:00"), 90, 1, 1, ts("2026-02-05 10:00"), "completed", money("5.00"), "ios", 1)]
+    folder = write_sources(
+        spark,
+        {
+            "users": USERS,
+            "food_orders": [o for o in ORDERS if o[3] is not None] + untimed,
+            "order_items": [*ITEMS, (900, 90, 1, 1, money("5.00"))],
+            "order_changes": timed,
+        },
+    )
+    layout = stored.Layout(new_output_dir(spark, "refresh-untimed"))
+    stored.build_copy_fact(spark, folder, layout)
+    got = {r.order_month: r.rows_after for r in stored.incremental_fact_refresh(spark, folder, layout).collect()}
+    assert got[None] == 0
+    rows = sorted(r.item_id for r in stored.read_fact(spark, layout).collect())
+    assert rows == sorted(r.item_id for r in jobs.fct_order_items(spark, folder).collect())
+
+
+@pytest.mark.parametrize("empty", ["order_changes", "order_items"])
+def test_marts_with_an_empty_source(spark, empty):
+    tables = {"users": USERS, "food_orders": ORDERS, "order_items": ITEMS, "order_changes": CHANGES}
+    folder = write_sources(spark, tables | {empty: []})
+    counts = {(r.mart, r.order_month): r.row_count for r in jobs.build_marts(spark, folder).collect()}
+    assert counts[("dim_users", None)] == 10
+    assert (len(counts) > 1) == (empty != "order_items")
+
+
 def test_rerun_of_storing_jobs_is_identical(spark, golden):
     first = sorted(jobs.build_marts(spark, golden).collect())
     second = sorted(jobs.build_marts(spark, golden).collect())

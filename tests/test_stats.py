@@ -42,11 +42,15 @@ def test_significance_reproduces_published_z(spark):
     assert r.p_value < 1e-6
 
 
-def test_significance_null_when_arm_empty(spark):
-    rows = _arm_rows(0, 5, "control", 10, 3)
+@pytest.mark.parametrize("treated, multi", [(0, 3), (5, 0), (5, 10)])
+def test_significance_null_without_a_comparison(spark, treated, multi):
+    """One arm is empty, or none or all of the orders have several lines."""
+    rows = _arm_rows(0, 5, "control", 10, multi)
+    if treated:
+        rows += _arm_rows(10, treated, "treatment", 10, multi)
     (r,) = exp.experiment_significance(spark.createDataFrame(rows, USER_SCHEMA)).collect()
-    assert r.treatment_users == 0
-    assert r.treatment_rate is None and r.z_score is None and r.p_value is None
+    assert (r.control_users, r.treatment_users) == (5, treated)
+    assert r[2:] == (None,) * 5
 
 
 @pytest.fixture(scope="module")
