@@ -1,6 +1,6 @@
 """Row selection by key: collapsing copies and choosing one row per key.
 
-Both operators are hash aggregations, so Spark combines rows map-side before
+Both operators are aggregations, so Spark combines rows map-side before
 the shuffle. A key that holds a large share of all rows is reduced to one row
 per task before it moves, instead of being sorted and scanned in one task as
 a window over that key would be.
