@@ -13,11 +13,14 @@ import base64
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,7 @@ from ordersight.llm import text as tx
 #: How texts split into words before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RESULT = "doc_id long, ids array<int>, decoded binary"
-KEPT_WORDS = 1_000_000  # about 200 bytes each
+KEPT_WORDS = 1_500_000  # about 200 bytes each
 
 MERGE = """
 WITH RECURSIVE state(step, word, place, id, after, next_id) AS (
@@ -113,13 +116,16 @@ class Coder:
             next_id = np.where(np.r_[word[1:] == word[:-1], False], np.r_[ids[1:], 0], -1).astype(np.int32)
             self.load("letters", word=word, place=place, id=ids, after=place + 1, next_id=next_id)
             query = MERGE
-        return [np.array(row[-1], dtype=np.int32).tobytes() for row in self.db.execute(query).fetchall()]
+        found = self.db.sql(query).to_arrow_table().column("ids").combine_chunks()
+        flat, ends = found.flatten().to_numpy().tobytes(), np.cumsum(np.r_[0, found.value_lengths().to_numpy()]) * 4
+        return [flat[a:b] for a, b in zip(ends.tolist(), ends[1:].tolist())]
 
     def learn(self, pieces: set[str]) -> None:
         """Add pieces of texts, which split into words on their own, to those known."""
         if len(self.words) + len(self.pieces) > KEPT_WORDS:
-            self.words.clear()
-            self.pieces.clear()
+            for known in (self.words, self.pieces):
+                for oldest in list(islice(known, len(known) // 2)):
+                    del known[oldest]
         split = {p: self.split.findall(p) for p in pieces if p not in self.pieces}
         new = {w for words in split.values() for w in words if w not in self.words}
         raw = {w: w.encode() for w in new}
@@ -136,8 +142,6 @@ class Coder:
         distinct = {p for pieces in cut for p in pieces}
         if not distinct <= self.pieces.keys():
             self.learn(distinct)
-            if not distinct <= self.pieces.keys():  # older ones were forgotten
-                self.learn(distinct)
         return [np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), dtype=np.int32) for pieces in cut]
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
@@ -151,13 +155,23 @@ class Coder:
         return out
 
 
-#: A blank between two characters that are not white space always begins a word.
-APART = re.compile(r"(?<=\S) (?=\S)")
+#: A blank before a character that is not white space always begins a word.
+APART = re.compile(r"(?= \S)")
+#: So does a blank after such a character: only these blanks may stand within a word.
+INSIDE = re.compile(r"\s (?!\S)")
 
 
 def pieces_of(text: str) -> list[str]:
     """Cut a text before blanks where a word always begins."""
-    return APART.sub("\0 ", text).split("\0") if "\0" not in text else [text] if text else []
+    if "\0" in text or INSIDE.search(text):
+        return APART.split(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
+@lru_cache(maxsize=1)
+def coder_of(ranks: Broadcast) -> Coder:
+    """The coder of this process, which keeps the words it knows from one task to the next."""
+    return Coder(ranks.value)
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -171,9 +185,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = None
+        coder = coder_of(shared)
         for b in batches:
-            coder = coder or Coder(shared.value)
             for first, stop, _, _ in tx.slices(b.column("text")):
                 ids = coder.encode([t or "" for t in b.column("text").slice(first, stop - first).to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
