@@ -13,12 +13,15 @@ from ordersight.sources.tables import new_output_dir
 def release(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps.
 
-    It does so once the driver drops its references to them. The event queue
-    holds the last query for a moment longer.
+    It does so once the driver drops its references to them. Its event queues
+    hold on to the last query until another one follows, and what that query
+    refers to goes with the second collection only.
     """
-    time.sleep(0.2)
     gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    spark.range(8, numPartitions=8).write.format("noop").mode("overwrite").save()
+    for _ in range(2):
+        time.sleep(0.1)
+        spark.sparkContext._jvm.System.gc()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
