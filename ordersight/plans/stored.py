@@ -13,7 +13,6 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -24,6 +23,7 @@ from ..sources.tables import (
     Sources,
     extract_table,
     full_refresh,
+    path_exists,
     read_stored,
     replace_partitions,
     replace_table,
@@ -55,17 +55,6 @@ class Layout:
         return f"{self.root}/marts/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether the folder is there; any other failure to read it is an error."""
-    try:
-        spark.read.schema("x int").parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-    return True
-
-
 def raw_load(
     spark: SparkSession, source_dir: str, layout: Layout, parallel_tables: int = 4
 ) -> DataFrame:
@@ -84,7 +73,7 @@ def raw_load(
         target = layout.raw(name)
         full_refresh(distinct_by_key(source, [spec.key]), target, skip_if_empty=True)
         rows_written = (
-            read_stored(spark, target, spec.schema).count() if _exists(spark, target) else 0
+            read_stored(spark, target, spec.schema).count() if path_exists(spark, target) else 0
         )
         return name, rows_read, rows_written
 
@@ -104,7 +93,7 @@ class RawSources(Sources):
 
     def __getitem__(self, table: str) -> DataFrame:
         path, schema = self.layout.raw(table), SOURCES[table].schema
-        if not _exists(self.spark, path):  # no extract has had rows yet
+        if not path_exists(self.spark, path):  # no extract has had rows yet
             return self.spark.createDataFrame([], schema)
         return read_stored(self.spark, path, schema)
 

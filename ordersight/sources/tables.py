@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -172,6 +173,17 @@ def replace_partitions(
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the folder is there; any other failure to read it is an error."""
+    try:
+        spark.read.schema("x int").parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table with its schema; an empty table reads as no rows."""
     return spark.read.schema(schema).parquet(path)

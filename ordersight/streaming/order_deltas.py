@@ -34,6 +34,7 @@ from pyspark.sql.types import (
 
 from ..operators.dedup import distinct_by_key
 from ..sources.schemas import SOURCES
+from ..sources.tables import path_exists
 from .state_log import run_to_log
 
 # The state update runs inside tasks; shipping it by value means the
@@ -144,11 +145,10 @@ def _figures(spark: SparkSession, copy: DataFrame, log_dir: str) -> DataFrame:
         F.lit(1).cast("bigint").alias("d_orders"),
         F.col("total").cast("decimal(18,2)").alias("d_revenue"),
     )
-    try:
+    rows = base
+    if path_exists(spark, log_dir):  # else no batch has been logged yet
         deltas = spark.read.parquet(log_dir).select("order_date", "status", "d_orders", "d_revenue")
         rows = base.unionByName(deltas)
-    except Exception:
-        rows = base
     return rows.groupBy("order_date", "status").agg(
         F.sum("d_orders").alias("orders"),
         F.sum("d_revenue").cast("decimal(18,2)").alias("revenue"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.dedup import pick_per_key
+from ..sources.tables import path_exists
 
 
 def batch_log_writer(log_dir: str) -> Callable[[DataFrame, int], None]:
@@ -44,10 +45,9 @@ def read_latest(
     spark: SparkSession, log_dir: str, keys: Sequence[str], schema: StructType
 ) -> DataFrame:
     """The latest emitted row per key across all logged micro-batches."""
-    try:
-        log = spark.read.parquet(log_dir)
-    except Exception:
+    if not path_exists(spark, log_dir):  # no batch has been logged yet
         return spark.createDataFrame([], schema)
+    log = spark.read.parquet(log_dir)
     columns = [f.name for f in schema.fields]
     return pick_per_key(log, keys, rank=[F.col("batch_id")], columns=columns).select(*columns)
 

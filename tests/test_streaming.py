@@ -2,12 +2,15 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ordersight.plans.changes import apply_order_changes
 from ordersight.sources.tables import Sources
 from ordersight.streaming.exposures import stream_exposure_dedup
 from ordersight.streaming.orders import stream_order_changes_upsert
+from ordersight.streaming.state_log import read_latest
 from ordersight.plans.assignments import first_exposure_per_user
 
 
@@ -90,3 +93,13 @@ def test_exposure_stream_restart_matches_batch(spark, odd_dir):
     result = stream_exposure_dedup(spark, f"{feed_dir}/staged/part*/*.parquet", out_dir)
     expected = first_exposure_per_user(src["experiment_exposures"])
     assert _rows(result) == _rows(expected.select(*result.columns))
+
+
+def test_an_unreadable_log_is_an_error_and_a_missing_one_is_empty(spark, tmp_path):
+    schema = StructType([StructField("k", LongType())])
+    assert read_latest(spark, str(tmp_path / "none"), ["k"], schema).count() == 0
+    broken = tmp_path / "log" / "batch_id=0"
+    broken.mkdir(parents=True)
+    (broken / "part-0.parquet").write_text("made up for the test: not a Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        read_latest(spark, str(tmp_path / "log"), ["k"], schema).collect()
