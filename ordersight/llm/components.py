@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.storage import stored
@@ -19,23 +19,29 @@ def connected(links: DataFrame, rounds: int = 50) -> DataFrame:
     meets them in one task's memory.
     """
 
+    def pair(a: str, b: str) -> Column:
+        return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+
     def hook(edges: DataFrame, to_larger: bool) -> DataFrame:
-        both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        near = both if to_larger else both.where("b < a")
+        if to_larger:
+            near = edges.select(F.inline(F.array(pair("a", "b"), pair("b", "a"))))
+        else:
+            near = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         least = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        moved = (both.where("b > a") if to_larger else near).join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        if not to_larger:
-            moved = moved.union(least.select("a", F.col("m").alias("b")))
-        return moved.where("a <> b").distinct()
+        moved = [pair("b", "m")] if to_larger else [pair("b", "m"), pair("a", "m")]
+        near = near.where("b > a") if to_larger else near
+        return near.join(least, "a").select(F.inline(F.array(*moved))).where("a <> b").distinct()
+
+    def unsettled(edges: DataFrame) -> int:
+        """Ids that point at several others, or point at one and are pointed at."""
+        ends = edges.select(F.inline(F.array(*(F.struct(F.col(c).alias("id"), F.lit(up).alias("up")) for c, up in (("a", 1), ("b", 0))))))
+        return ends.groupBy("id").agg(F.sum("up").alias("up"), F.min("up").alias("low")).where("up > 1 or up > low").count()
 
     edges = stored(links.select("a", "b").where("a <> b").distinct(), "links")
-    state = None
     for _ in range(rounds):
         edges = stored(hook(hook(edges, True), False), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        if not unsettled(edges):
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             )
-        state = now
     raise RuntimeError(f"components did not settle in {rounds} rounds")

@@ -201,13 +201,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # heavy sets that stand further down their lists than they may differ need not meet there.
     close = f"(9 * (a.place + b.place) <= a.n + b.n or least(a.n, b.n) <= {5 * bound // 4})"
     first = links(lists.where("head < doc").select(F.col("head").alias("a"), F.col("doc").alias("b")))
-    reached = lists.join(connected(first).withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    joined = connected(first)
+    reached = lists.join(joined.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     split = reached.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = stored(reached.join(split.select("key"), "key"), "open-lists")
     a, b = open_lists.alias("a"), open_lists.alias("b")
     across = a.join(b, F.expr(f"a.key = b.key and a.component < b.component and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n) and {close} and a.doc <> a.head and b.doc <> b.head"))
     second = links(across.select(F.expr("least(a.doc, b.doc) as a"), F.expr("greatest(a.doc, b.doc) as b")))
-    groups = connected(first.union(second)).withColumnRenamed("id", "first")
+    groups = connected(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(second)).withColumnRenamed("id", "first")
     members = one.select(*same, F.col("doc").alias("first")).join(groups, "first", "left")
     members = members.select(*same, F.coalesce("component", "first").alias("component"))
     return sets.select("doc", *same).join(members, same, "left").select(
