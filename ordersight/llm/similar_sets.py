@@ -179,8 +179,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     one = sets.where("n > 0 and doc is not null").groupBy(*same)
     one = stored(one.agg(F.min("doc").alias("doc"), F.first("bits").alias("bits"), F.first("keys").alias("keys")), "distinct-sets")
     lists = one.select(F.posexplode("keys").alias("place", "key"), "doc", "n")
-    heads = lists.groupBy("key").agg(F.min("doc").alias("head"), F.count("*").alias("size")).where("size > 1")
-    lists = stored(lists.join(heads.drop("size"), "key"), "inverted-lists")
+    heads = lists.groupBy("key").agg(F.min(F.struct("doc", "n", "place")).alias("top"), F.count("*").alias("size")).where("size > 1")
+    heads = heads.select("key", F.col("top.doc").alias("head"), F.col("top.n").alias("head_n"), F.col("top.place").alias("head_place"))
+    lists = stored(lists.join(heads, "key"), "inverted-lists")
     texts = stored(docs.join(lists.select("doc").distinct(), "doc").groupBy("doc").agg(F.max("text").alias("text")), "texts")
 
     def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -195,18 +196,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         near = near.select("a", "b").join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
         return stored(near.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "similar")
 
-    # First every document of a list meets the list's first. Where this leaves a list in several
+    # First the documents of a list meet the list's first. Where this leaves a list in several
     # components, the documents of different ones meet; within one, more links change nothing.
     # What stands before the first shingle that two sets share is in one of them only, so two
     # heavy sets that stand further down their lists than they may differ need not meet there.
-    close = f"(9 * (a.place + b.place) <= a.n + b.n or least(a.n, b.n) <= {5 * bound // 4})"
-    first = links(lists.where("head < doc").select(F.col("head").alias("a"), F.col("doc").alias("b")))
+    def may_meet(n: str, place: str, other_n: str, other_place: str) -> str:
+        few = f"least({n}, {other_n})"
+        early = f"9 * ({place} + {other_place}) <= {n} + {other_n}"
+        return f"5 * {few} >= 4 * greatest({n}, {other_n}) and ({early} or {few} <= {5 * bound // 4})"
+
+    first = links(lists.where("head < doc").where(may_meet("n", "place", "head_n", "head_place")).select(F.col("head").alias("a"), F.col("doc").alias("b")))
     joined = connected(first)
     reached = lists.join(joined.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     split = reached.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = stored(reached.join(split.select("key"), "key"), "open-lists")
     a, b = open_lists.alias("a"), open_lists.alias("b")
-    across = a.join(b, F.expr(f"a.key = b.key and a.component < b.component and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n) and {close} and a.doc <> a.head and b.doc <> b.head"))
+    meet = may_meet("a.n", "a.place", "b.n", "b.place")
+    across = a.join(b, F.expr(f"a.key = b.key and a.component < b.component and {meet} and a.doc <> a.head and b.doc <> b.head"))
     second = links(across.select(F.expr("least(a.doc, b.doc) as a"), F.expr("greatest(a.doc, b.doc) as b")))
     groups = connected(joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(second)).withColumnRenamed("id", "first")
     members = one.select(*same, F.col("doc").alias("first")).join(groups, "first", "left")
