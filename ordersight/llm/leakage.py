@@ -1,15 +1,20 @@
 """Finding benchmark items in a corpus, also where they are paraphrased.
 
-Texts become short vectors by latent semantic analysis: words are weighted by
-how rare they are in the corpus, and a randomised singular value decomposition
-of the items, computed over Spark, reduces them to the directions in which items
-differ. Passages of every document are compared with all items by cosine. The
-longest common subsequence of words and the item's answer, its last sentence,
-confirm a candidate.
+A stretch of text holds an item if their longest common subsequence of words is
+long enough; with the item's answer, its last sentence, nearby, less is enough.
+As few of the item's words may then be missing, some of its rarest ones must
+stand close together, and only such places are read in full. This leaves out no
+place that could count.
+
+How close in meaning the two are is told by short vectors from latent semantic
+analysis: words are weighted by how rare they are in the corpus, and a randomised
+singular value decomposition of the items, computed over Spark, reduces them to
+the directions in which items differ.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -22,9 +27,10 @@ from pyspark.sql import functions as F
 from ordersight.llm import text as tx
 
 TERMS = 1 << 16  # words share this many hashed terms
-RANK = 64
-PASSAGE, STEP = 24, 12  # words of a passage and from one to the next
+RANK = 96
+RARE = 3  # rare words of an item that must stand close together
 BLOCK = 4000  # items that a task holds at a time
+CHUNK = 1 << 12  # words or places looked at together
 LEAKS = "doc_id long, item_id long, cosine double, overlap double, answered boolean"
 
 
@@ -103,10 +109,16 @@ def latent_space(items: DataFrame, weights: np.ndarray, rounds: int = 3) -> np.n
 
 
 class Item:
-    """An item's words as bit masks, for subsequences, and the words of its answer."""
+    """An item's words as bit masks, for subsequences, and the words of its answer.
 
-    def __init__(self, codes: np.ndarray, answer: int) -> None:
+    ``span`` is the length of a stretch that can hold it, ``least`` how many of
+    its words a stretch must hold in order.
+    """
+
+    def __init__(self, codes: np.ndarray, answer: int, overlap: float, answered: float) -> None:
         self.size, self.answer = len(codes), codes[len(codes) - answer :].tobytes() if answer else b""
+        self.span = self.size + self.size // 4 + 1
+        self.least = max(1, math.ceil((min(overlap, answered) if answer else overlap) * self.size - 1e-9))
         self.masks: dict[int, int] = {}
         for i, c in enumerate(codes.tolist()):
             self.masks[c] = self.masks.get(c, 0) | (1 << i)
@@ -121,6 +133,86 @@ class Item:
                 row = ((row + match) | (row - match)) & full
         return self.size - row.bit_count()
 
+    def best(self, codes: np.ndarray, low: int, high: int, begin: int, end: int, overlap: float, answered: float) -> tuple[float, bool, int] | None:
+        """Share, answer and start of the best stretch from ``low`` to ``high`` that counts, in a text from ``begin`` to ``end``."""
+        if self.common(codes[low:high]) < self.least:
+            return None
+        found, near = None, 2 * self.size + 24  # words from a stretch to the answer
+        for j in range(low, high):
+            if int(codes[j]) not in self.masks:
+                continue
+            common = self.common(codes[j : min(j + self.span, end)])
+            if common < self.least or (found and common / self.size < found[0]):
+                continue
+            told = bool(self.answer) and self.answer in codes[max(begin, j - near) : min(end, j + self.span + near)].tobytes()
+            if common / self.size >= (min(overlap, answered) if told else overlap):
+                found = max(found or (0.0, False, 0), (common / self.size, told, j))
+                if common == self.size and (told or not self.answer):
+                    break
+        return found
+
+
+class Places:
+    """Finds where texts can hold items: places with enough of an item's rarest words, and of all its words."""
+
+    def __init__(self, wanted: list[Item], rows: np.ndarray, codes: np.ndarray, weights: np.ndarray) -> None:
+        self.span, self.least = (np.array([getattr(i, k) for i in wanted], dtype=np.int64) for k in ("span", "least"))
+        size = np.array([i.size for i in wanted], dtype=np.int64)
+        self.rare = np.minimum(RARE, self.least)
+        self.vocabulary, word = np.unique(codes, return_inverse=True)
+        self.known = np.zeros(TERMS, dtype=bool)
+        self.known[term(codes)] = True
+        self.held = np.zeros((len(wanted), len(self.vocabulary) // 8 + 1), dtype=np.uint8)
+        np.bitwise_or.at(self.held, (rows, word >> 3), (1 << (word & 7)).astype(np.uint8))
+        order = np.lexsort((word, -weights[term(codes)], rows))
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        first = order[rank < (size - self.least + self.rare)[rows]]
+        pairs = np.unique(word[first] * len(wanted) + rows[first])
+        self.items = pairs % max(1, len(wanted))
+        self.bounds = np.searchsorted(pairs // max(1, len(wanted)), np.arange(len(self.vocabulary) + 1))
+
+    def find(self, rows: np.ndarray, codes: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Item, row, start and end of each place."""
+        at = np.flatnonzero(self.known[term(codes)])
+        word = np.searchsorted(self.vocabulary, codes[at])
+        same = self.vocabulary[np.minimum(word, len(self.vocabulary) - 1)] == codes[at]
+        at, word = at[same], word[same]
+        for a in range(0, len(at), CHUNK):  # neighbouring parts share the words of the longest stretch
+            stop = np.searchsorted(at, at[min(a + CHUNK, len(at)) - 1] + self.span.max(), "right")
+            yield from self.among(at[a:stop], word[a:stop], rows, begin, at, word)
+
+    def among(
+        self, at: np.ndarray, word: np.ndarray, rows: np.ndarray, begin: np.ndarray, all_at: np.ndarray, all_word: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """The places that begin at some of the known words; ``all_at`` and ``all_word`` are those of all texts."""
+        times = self.bounds[word + 1] - self.bounds[word]
+        item = self.items[ragged(self.bounds[word], times)]
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], np.repeat(at, times)[order]
+        last = np.arange(len(item)) + self.rare[item] - 1
+        k = np.flatnonzero(last < len(item))
+        k = k[(item[last[k]] == item[k]) & (place[last[k]] - place[k] < self.span[item[k]]) & (rows[place[last[k]]] == rows[place[k]])]
+        item, place = item[k], place[k]
+        low = np.maximum(begin[rows[place]], place - self.span[item] + 1)
+        high = np.minimum(begin[rows[place] + 1], place + self.span[item])
+        keep = np.zeros(len(item), dtype=bool)
+        for a in range(0, len(item), CHUNK):
+            part = slice(a, a + CHUNK)
+            first, stop = np.searchsorted(all_at, low[part]), np.searchsorted(all_at, high[part])
+            near = all_word[ragged(first, stop - first)]
+            mine = np.repeat(np.arange(len(first)), stop - first)
+            held = self.held[item[part][mine], near >> 3] >> (near & 7).astype(np.uint8) & 1
+            keep[part] = np.bincount(mine, held, len(first)) >= self.least[item[part]]
+        item, place, low, high = item[keep], place[keep], low[keep], high[keep]
+        if len(item):
+            head = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (low[1:] > high[:-1]) | (rows[place[1:]] != rows[place[:-1]])])
+            yield from zip(item[head].tolist(), rows[place[head]].tolist(), low[head].tolist(), high[np.r_[head[1:], len(item)] - 1].tolist())
+
+
+def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
 
 def answer_of(text: str) -> str:
     """The last sentence of an item, if more than it stands before it."""
@@ -128,72 +220,53 @@ def answer_of(text: str) -> str:
     return parts[-1] if len(parts) > 1 else ""
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, cosine: float = 0.75, overlap: float = 0.8, answered: float = 0.6) -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.8, answered: float = 0.6) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored. Returns ``doc_id``, ``item_id``,
-    ``cosine`` of the nearest passage, ``overlap`` (the share of the item's
-    words that a passage of about its length holds in order) and ``answered``
-    (it holds the item's last sentence). A pair counts from an overlap of
-    ``overlap`` on, with the answer from ``answered`` on. Null and empty texts
-    match nothing, nor do items of fewer than five words. Rows without an id
-    are left out.
+    ``overlap`` (the share of the item's words that a stretch of about its
+    length holds in order), ``answered`` (the item's last sentence stands in or
+    near it) and the ``cosine`` of the two. A pair counts from an overlap of
+    ``overlap`` on, with the answer from ``answered`` on; all such pairs are
+    found. Null and empty texts match nothing, nor do items of fewer than five
+    words. Rows without an id are left out.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     weights = term_weights(docs)
     basis = latent_space(items, weights)
-    space = docs.sparkSession.sparkContext.broadcast(basis * weights[:, None])
+    space = docs.sparkSession.sparkContext.broadcast((basis * weights[:, None], weights))
     blocks = -(-items.count() // BLOCK)
 
     def search(given: list[tuple[int, str]]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            roll, vectors = tx.RollingHash(), space.value
-            known = vectors.any(axis=1)
+            roll, (vectors, weights) = tx.RollingHash(), space.value
             words = lambda texts: terms_of(*tx.buffers(pa.array(texts, pa.string())), roll)
             rows, codes = words([t for _, t in given])
-            ends = np.searchsorted(rows, np.arange(len(given) + 1))
-            tail = np.bincount(words([answer_of(t) for _, t in given])[0], minlength=len(given))
-            wanted = [Item(codes[a:b], int(n)) for a, b, n in zip(ends, ends[1:], tail)]
-            targets = np.zeros((len(given), RANK), dtype=np.float32)
-            np.add.at(targets, rows, vectors[term(codes)])
-            targets /= np.linalg.norm(targets, axis=1, keepdims=True) + 1e-9
-            targets[np.diff(ends) < 5] = 0
+            long = np.flatnonzero(np.bincount(rows, minlength=len(given)) >= 5)
+            if not len(long):
+                return
+            texts = [given[i] for i in long]
+            rows, codes = words([t for _, t in texts])
+            ends = np.searchsorted(rows, np.arange(len(texts) + 1))
+            tail = np.bincount(words([answer_of(t) for _, t in texts])[0], minlength=len(texts))
+            wanted = [Item(codes[a:b], int(n), overlap, answered) for a, b, n in zip(ends, ends[1:], tail)]
+            targets = np.add.reduceat(vectors[term(codes)], ends[:-1], axis=0)
+            places = Places(wanted, rows, codes, weights)
             for b in batches:
                 ids, best = b.column("doc_id").to_pylist(), {}
                 for first, _, data, bounds in tx.slices(b.column("text"), 1 << 19):
                     rows, codes = terms_of(data, bounds, roll)
                     begin = np.searchsorted(rows, np.arange(len(bounds)))
-                    head = np.r_[0, np.flatnonzero((np.arange(len(rows)) - begin[rows])[1:] % STEP == 0) + 1] if len(rows) else rows
-                    if not len(head):
-                        continue
-                    at = term(codes)
-                    told = np.flatnonzero(known[at])  # other words are in no item
-                    step = np.searchsorted(head, told, "right") - 1
-                    first_told = np.flatnonzero(np.diff(step, prepend=-1) > 0)
-                    part = np.zeros((len(head), RANK), dtype=np.float32)
-                    if len(told):
-                        part[step[first_told]] = np.add.reduceat(vectors[at[told]], first_told, axis=0)
-                    joint = part.copy()  # a passage is two steps of one text
-                    same = np.flatnonzero(rows[head[1:]] == rows[head[:-1]])
-                    joint[same] += part[same + 1]
-                    joint /= np.linalg.norm(joint, axis=1, keepdims=True) + 1e-9
-                    near = joint @ targets.T
-                    for k, i in zip(*np.nonzero(near >= cosine)):
-                        row, item = rows[head[k]], wanted[i]
-                        low = max(begin[row], head[k] - item.size)
-                        high = min(begin[row + 1], head[k] + PASSAGE + item.size)
-                        found = codes[low:high]
-                        share = item.common(found) / item.size
-                        if share < answered:
-                            continue
-                        span = item.size + item.size // 4 + 1  # the same within a stretch of the item's length
-                        share = max(item.common(found[j : j + span]) for j in range(0, max(1, len(found) - span + item.size // 8 + 1), max(1, item.size // 8))) / item.size
-                        answer = bool(item.answer) and item.answer in found.tobytes()
-                        if share >= overlap or (answer and share >= answered):
-                            key = ids[first + row], given[i][0]
-                            best[key] = max(best.get(key, (0.0, 0.0, False)), (share, float(near[k, i]), answer))
+                    for i, row, low, high in places.find(rows, codes, begin):
+                        found = wanted[i].best(codes, low, high, begin[row], begin[row + 1], overlap, answered)
+                        if found:
+                            share, answer, j = found
+                            own = vectors[term(codes[j : min(j + wanted[i].span, begin[row + 1])])].sum(axis=0)
+                            near = float(own @ targets[i] / (np.linalg.norm(own) * np.linalg.norm(targets[i]) + 1e-9))
+                            key = ids[first + row], texts[i][0]
+                            best[key] = max(best.get(key, (0.0, 0.0, False)), (share, near, answer))
                 if best:
                     yield tx.batch(LEAKS, *map(list, zip(*((d, i, c, s, t) for (d, i), (s, c, t) in best.items()))))
 

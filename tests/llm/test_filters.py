@@ -91,6 +91,21 @@ def test_leaks(spark):
     assert find_leaks(frame.limit(0), given).collect() == []
 
 
+def test_leaks_in_prose_of_common_words(spark):
+    """Short items, whole or with every seventh word replaced, between sentences that use the same words."""
+    r = random.Random(3)
+    vocabulary = ["".join(r.choices("abcdefghij", k=r.randint(2, 8))) for _ in range(3000)]
+    say = lambda n: r.choices(vocabulary, [1 / (k + 3) for k in range(3000)], k=n)
+    items = [say(r.randint(8, 30)) for _ in range(300)]
+    docs = []
+    for i, words in enumerate(items):
+        told = words if i % 2 else [w if k % 7 else "other" for k, w in enumerate(words, 1)]
+        docs.append((i, " ".join(say(r.randint(0, 80)) + told + say(r.randint(0, 80)))))
+    docs += [(1000 + i, " ".join(say(200))) for i in range(100)]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string"))
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == {(i, i) for i in range(300)}
+
+
 def labelled(spark, bad, seed):
     r = random.Random(seed)
     words = ["".join(r.choices("aeioulmnrst", k=r.randint(2, 8))) for _ in range(300)]
