@@ -80,7 +80,7 @@ def grammar() -> Transducer:
 
 
 WRITTEN = {INSULT: 0, "i": 1, THREAT: 2, "t": 3, "n": 4, "r": 5}
-WORD = re.compile(r"[\w'’]+")
+WORD = re.compile(r"\w+(?:['’]\w+)*")  # quotes around a word are not part of it
 CLAUSE = re.compile(r"[.,;:!?\n()]")
 
 
@@ -91,8 +91,7 @@ class Grammar:
         self.machine, self.insults = grammar(), insults
         self.find = ahocorasick.Automaton()
         for pattern in {*insults, *THREATS}:
-            for edge in " \n\"'(-":
-                self.find.add_word(edge + pattern.rstrip(" "), len(pattern.rstrip(" ")))
+            self.find.add_word(pattern.rstrip(" "), len(pattern.rstrip(" ")))
         self.find.make_automaton()
 
     def weigh(self, lexicon: dict[str, float], word: str) -> float:
@@ -103,8 +102,9 @@ class Grammar:
         """The weights found in a text, summed by kind of clause."""
         total, done = np.zeros(len(KINDS)), 0
         text = " " + text.lower() + "\n"
-        for end, _ in self.find.iter(text):
-            if end < done:
+        for end, size in self.find.iter(text):
+            before = text[end - size]
+            if end < done or before.isalnum() or before == "_":  # read already, or within a word
                 continue
             start = max(done, *(text.rfind(c, 0, end) + 1 for c in ".,;:!?\n()"))
             stop = CLAUSE.search(text, end + 1)
@@ -129,7 +129,7 @@ def learn_insults(sample: DataFrame, most: int = 500) -> dict[str, float]:
     be twenty times as frequent in them as in others. Of patterns that begin
     alike, the shortest that is as telling stays. At most ``most`` are kept.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}'’]+"))
+    words = F.array_distinct(F.split(F.lower("text"), r"(?:[^\p{L}\p{N}'’]|(?<![\p{L}\p{N}])['’]|['’](?![\p{L}\p{N}]))+"))
     parts = F.flatten(F.transform(words, lambda w: F.array(F.concat(w, F.lit(" ")), *(F.substring(w, 1, k) for k in (4, 5, 6)))))
     parts = F.filter(F.array_distinct(parts), lambda p: F.length(p) >= 4)
     size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}

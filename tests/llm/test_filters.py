@@ -142,3 +142,9 @@ def test_clauses_are_told_apart():
     assert kinds("he said the idiot left") == [5]
     assert kinds("They will kill time; you, they will kill") == [3]
     assert kinds("") == [] and kinds("you shall not pass") == []
+
+
+@pytest.mark.parametrize("mark", ["\t", "\u00a0", "“", "‘", "’", "'", "«", "¡", "*", "[", ".", "/", "…", "—"])
+def test_insults_are_found_after_any_mark(mark):
+    assert Grammar(INSULTS).read(f"what{' ' if mark in chr(39) + '’' else ''}{mark}idiot{mark} it is")[0] > 0
+    assert not Grammar(INSULTS).read(f"what{mark}anidiot").any()
