@@ -6,7 +6,8 @@ sorts the suffixes that begin at the anchors, deep and shallow: multikey
 quicksort orders them by their first bytes, and blind tries order the groups
 that have these in common. The inner nodes of the tries are the lengths that
 suffixes share ahead of the anchor; what they share before it completes the
-repeated strings.
+repeated strings. Where very many strings have an anchor's bytes in common, all
+their stretches of ``length`` bytes are counted over Spark instead.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm import text as tx
 from ordersight.llm.storage import stored
 
 GRAM = 32
+MOST = 4000  # anchors with the same bytes beside them that one task sorts
 ANCHORS = "side long, around long, doc long, place int, back int, ahead int"
 REACH = "around long, back int, ahead int"
+WINDOWS = "code long, around long, n long, back int, ahead int"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
 KINDS = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
 
@@ -219,6 +222,15 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, with_text: bool
         if found:
             yield tx.batch(REACH, *(pa.array(x, t) for x, t in zip(zip(*((rows[i][1], *r) for i, r in found.items())), (pa.int64(), pa.int32(), pa.int32()))))
 
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All strings of ``length`` bytes around each anchor, and how far they reach from it."""
+        roll = tx.RollingHash()
+        for b in batches:
+            for around, back, n, part in zip(*(b.column(c).to_pylist() for c in ("around", "back", "n", "part"))):
+                codes = roll.windows(roll.bytes[np.frombuffer(part, dtype=np.uint8)], length)
+                before = back - np.arange(len(codes), dtype=np.int32)
+                yield tx.batch(WINDOWS, codes.view(np.int64), np.full(len(codes), around), np.full(len(codes), n), before, length - before)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
@@ -238,26 +250,32 @@ def remove_repeated_strings(docs: DataFrame, length: int = 400, with_text: bool
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
     places = stored(docs.where("doc is not null").mapInArrow(anchors, ANCHORS), "anchors")
-    key = Window.partitionBy("side")
+    sides = places.groupBy("side").agg(F.count("*").alias("rows"), (F.min("around") != F.max("around")).alias("differ"))
+    sides = stored(sides.where("rows > 1"), "sides")
     contexts = (
         places.groupBy("side", "around")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc", "place", "back", "ahead")).alias("one"))
-        .withColumn("contexts", F.count("*").over(key))
-        .where("n > 1 or contexts > 1")
-        .select("side", "around", "n", "contexts", "one.*")
+        .join(sides, "side")
+        .where("n > 1 or differ")
+        .select("side", "around", "n", "differ", (F.col("differ") & (F.col("rows") > MOST)).alias("many"), "one.*")
     )
     contexts = stored(contexts, "contexts")
-    wanted = contexts.where("contexts > 1").groupBy("doc").agg(
-        F.collect_list(F.struct("side", "around", "n", "place", "back", "ahead")).alias("wanted")
-    )
-    parts = (
-        docs.join(wanted, "doc")
-        .select(F.encode("text", "UTF-8").alias("raw"), F.explode("wanted").alias("w"))
-        .select("w.side", "w.around", "w.back", "w.n", F.expr("substring(raw, w.place - w.back + 1, w.back + w.ahead)").alias("part"))
-        .repartition("side")
-        .sortWithinPartitions("side")
-    )
-    reach = contexts.where("contexts = 1").select("around", "back", "ahead").union(parts.mapInArrow(sort, REACH))
+
+    def parts(some: DataFrame) -> DataFrame:
+        wanted = some.groupBy("doc").agg(F.collect_list(F.struct("side", "around", "n", "place", "back", "ahead")).alias("wanted"))
+        return (
+            docs.join(wanted, "doc")
+            .select(F.encode("text", "UTF-8").alias("raw"), F.explode("wanted").alias("w"))
+            .select("w.side", "w.around", "w.back", "w.n", F.expr("substring(raw, w.place - w.back + 1, w.back + w.ahead)").alias("part"))
+        )
+
+    few = parts(contexts.where("differ and not many")).repartition("side").sortWithinPartitions("side")
+    reach = contexts.where("not differ").select("around", "back", "ahead").union(few.mapInArrow(sort, REACH))
+    many = contexts.where("many").dropDuplicates(["around"])  # an anchor can come by both its sides
+    if not contexts.where("many").isEmpty():
+        strings = stored(parts(many).mapInArrow(windows, WINDOWS), "windows")
+        repeated = strings.groupBy("code").agg(F.sum("n").alias("times")).where("times > 1").select("code")
+        reach = reach.union(strings.join(repeated, "code").groupBy("around").agg(F.max("back"), F.max("ahead")))
     reach = stored(reach.groupBy("around").agg(F.max("back").alias("b"), F.max("ahead").alias("a")), "reach")
     spans = (
         places.select("around", "doc", "place")

@@ -6,7 +6,8 @@ from collections import defaultdict
 
 import pytest
 
-from ordersight.llm.repeated_bytes import BlindTrie, remove_repeated_strings
+from ordersight.llm import repeated_bytes
+from ordersight.llm.repeated_bytes import BlindTrie, reaches, remove_repeated_strings
 from ordersight.llm.repeated_words import remove_repeated_passages
 
 SCHEMA = "doc_id long, text string, doc int, keys string, kept int"
@@ -60,8 +61,9 @@ def test_repeated_passages(spark, seed):
     assert sum(w[2] for w in want) > 500
 
 
-@pytest.mark.parametrize("seed, length", [(1, 400), (2, 400), (3, 64), (4, 101)])
-def test_repeated_strings(spark, seed, length):
+@pytest.mark.parametrize("seed, length, most", [(1, 400, 4000), (2, 400, 4000), (3, 64, 4000), (4, 101, 4000), (3, 64, 4), (2, 400, 2)])
+def test_repeated_strings(spark, monkeypatch, seed, length, most):
+    monkeypatch.setattr(repeated_bytes, "MOST", most)
     rows = corpus(seed)
     count = defaultdict(int)
     raws = [(t or "").encode() for _, t, *_ in rows]
@@ -84,6 +86,21 @@ def test_repeated_strings(spark, seed, length):
     assert sum(w[2] for w in want) > 500
 
 
+def test_one_string_in_ever_new_surroundings_is_not_sorted_in_one_task(spark, monkeypatch):
+    def bounded(before, ahead, length):
+        assert len(ahead) < 300
+        return reaches(before, ahead, length)
+
+    monkeypatch.setattr(repeated_bytes, "MOST", 100, raising=False)
+    monkeypatch.setattr(repeated_bytes, "reaches", bounded)
+    r = random.Random(9)
+    letters = lambda n: "".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    common, same = letters(380), letters(40)
+    rows = [(i, (letters(100) + "-" if i > 1 else f"{i}" + same) + common + f"{i:04}" + letters(100)) for i in range(400)]
+    got = remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), 400).collect()
+    assert {x.doc_id: x.n_removed for x in got if x.n_removed} == {0: 423, 1: 423}
+
+
 def test_trie_groups_hold_common_beginnings():
     r = random.Random(5)
     strings = ["".join(r.choices("ab", k=r.randint(0, 9))).encode() for _ in range(80)]
