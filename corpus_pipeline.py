@@ -4,7 +4,8 @@ Every stage reads what the one before has written and writes its own result:
 
     corpus_pipeline.run(spark, "/data/corpus")
 
-All stages but the last return the columns of ``documents``.
+All stages but the last return the columns of ``documents``. Rows without an id
+are judged like others; those with equal texts count as one document.
 """
 
 from __future__ import annotations
@@ -22,11 +23,23 @@ from ordersight.llm.toxicity import score_toxicity
 from ordersight.llm.training import id_remainder
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give rows without an id one that follows from their text, above all usual ids."""
+    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own))
+
+
+def without(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
+    """The rows of ``docs`` whose id, given or made by ``with_ids``, is not among those found."""
+    ids = with_ids(docs.select("*", F.col("doc_id").alias("given_id")))
+    kept = ids.join(stored(found.select("doc_id").distinct(), name), "doc_id", "left_anti")
+    return kept.withColumnRenamed("doc_id", "own_id").withColumnRenamed("given_id", "doc_id")
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
-    scores = score_toxicity(docs, table(spark, folder, "labels"), id_remainder(5) != 0)
-    toxic = scores.where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(stored(toxic, "toxic"), "doc_id", "left_anti").select(docs.columns)
+    scores = score_toxicity(with_ids(docs), table(spark, folder, "labels"), id_remainder(5) != 0)
+    return without(docs, scores.where("score >= 0.5"), "toxic").select(docs.columns)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,15 +48,16 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    groups = similar_groups(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(stored(groups, "similar-documents"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of similar ones, and one row of those repeated with their id."""
+    groups = similar_groups(with_ids(docs)).where("component_id <> doc_id")
+    kept = without(docs, groups, "similar-documents").withColumn("text_code", F.xxhash64("text"))
+    return kept.dropDuplicates(["own_id", "text_code"]).select(docs.columns)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(with_ids(docs), table(spark, folder, "benchmark"))
+    return without(docs, leaks, "leaks").select(docs.columns)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
