@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.llm import word_tokens
 from ordersight.llm.byte_pairs import encode_texts, read_ranks, vocabulary_path
+from ordersight.llm.code_books import code_vectors
 from ordersight.llm.host_trust import judge_pages
 from ordersight.llm.leakage import find_leaks
 from ordersight.llm.near_vectors import near_groups
+from ordersight.llm.packing import pack
 from ordersight.llm.quality import score_quality
 from ordersight.llm.repeated_bytes import remove_repeated_strings
 from ordersight.llm.repeated_words import remove_repeated_passages
 from ordersight.llm.similar_sets import similar_groups
 from ordersight.llm.site_lines import drop_boilerplate
+from ordersight.llm.storage import stored
 from ordersight.llm.toxicity import score_toxicity
 from ordersight.llm.training import id_remainder
 
@@ -90,3 +94,18 @@ def token_digest(tokens: DataFrame) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded as byte pairs and decoded again, as digests."""
     return token_digest(encode_texts(table(spark, folder, "documents"), read_ranks(vocabulary_path())))
+
+
+def packed_documents(spark: SparkSession, folder: str, capacity: int = 2048) -> DataFrame:
+    """Where each piece of a document's tokens goes in training sequences of 2048, with a checksum of its ids."""
+    pieces = word_tokens.token_pieces(table(spark, folder, "documents"), word_tokens.vocabulary_path(), capacity)
+    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), capacity)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight digits, with its error and that of its label."""
+    coded, books = code_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded, "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("own")).agg(F.try_sum("error").alias("label_error"))
+    found = coded.join(labels, F.col("label").eqNullSafe(F.col("own")))
+    return found.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
