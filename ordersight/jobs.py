@@ -1,14 +1,17 @@
 """Runnable jobs: each takes a Spark session and a source folder and returns a DataFrame.
 
 A source folder holds one Parquet export per operational table
-(``users.parquet``, ``food_orders.parquet`` ...). Metric jobs build the wide
-fact lazily from the sources, so one job is one Spark plan from the scans to
-the answer; jobs that store tables write under the session's shared
-``spark.checkpoint.dir`` and return what they read back.
+(``users.parquet``, ``food_orders.parquet`` ...). Jobs that store tables keep
+them in one folder per source folder under the session's shared
+``spark.checkpoint.dir`` (see ``layout_of``) and return what they read back.
+Metric jobs answer from the stored fact as long as the sources are those that it
+was made from; otherwise one job is one Spark plan from the scans to the answer.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import assignments as asg
@@ -17,16 +20,35 @@ from .plans import changes as chg
 from .plans import customers as cust
 from .plans import experiments as exp
 from .plans import marts, metrics, quality, staging, stored
-from .plans import approx, models
-from .sources.tables import Sources, new_output_dir, replace_table
+from .plans import approx, demand, models, reports
+from .sources.tables import Sources, source_path, storage_root
+from .sources.versions import resumable_place
 from .streaming import exposures as stream_exposures
 from .streaming import order_deltas
 from .streaming import orders as stream_orders
 from .streaming.state_log import stream_glob
 
 
+def layout_of(spark: SparkSession, source_dir: str) -> stored.Layout:
+    """The folder that holds everything stored from one source folder."""
+    code = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return stored.Layout(f"{storage_root(spark)}/orders-{code}")
+
+
 def _fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.fct_order_items(Sources(spark, source_dir))
+    return stored.current_fact(spark, source_dir, layout_of(spark, source_dir))
+
+
+def _stored_fact(spark: SparkSession, source_dir: str) -> stored.Layout:
+    """Where the fact of the present sources is stored, now if it was not yet."""
+    layout = layout_of(spark, source_dir)
+    stored.ensure_fact(spark, source_dir, layout)
+    return layout
+
+
+def _stream_place(spark: SparkSession, source_dir: str, name: str, feed: str, *base: str) -> str:
+    path = f"{layout_of(spark, source_dir).root}/streams/{name}"
+    return resumable_place(spark, path, [source_path(source_dir, t) for t in base], source_path(source_dir, feed))
 
 
 # Staging and the change feed
@@ -49,8 +71,19 @@ def city_alias_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the merged orders to their own table and returns it as read back."""
+    src = Sources(spark, source_dir)
+    merged = chg.apply_order_changes(src["food_orders"], src["order_changes"])
+    return stored.store_mart(merged, layout_of(spark, source_dir), "current_orders", sort_within=["order_id"])
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stored.store_order_history(spark, source_dir, layout_of(spark, source_dir))
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return chg.apply_order_changes(src["food_orders"], src["order_changes"])
+    return chg.revenue_restatement(src["food_orders"], src["order_changes"])
 
 
 def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,6 +95,19 @@ def fulfillment_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return chg.fulfillment_time(Sources(spark, source_dir)["order_changes"])
 
 
+def active_customers_rolling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cust.active_customers_rolling(marts.current_orders(Sources(spark, source_dir)))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return demand.demand_forecast(src["food_orders"], marts.current_orders(src))
+
+
+def city_alias_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.city_alias_suggestions(Sources(spark, source_dir)["users"])
+
+
 # Experiment units
 
 
@@ -92,7 +138,14 @@ def attribute_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _fact(spark, source_dir)
+    """Writes the fact, in place of the earlier one, and returns it as read back."""
+    record = stored.sources_record(spark, source_dir)
+    fact = marts.fct_order_items(Sources(spark, source_dir))
+    return stored.store_fact(spark, fact, layout_of(spark, source_dir), record)
+
+
+def publish_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.publish_reports(spark, source_dir, layout_of(spark, source_dir))
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,7 +165,7 @@ def user_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return metrics.monthly_revenue(_fact(spark, source_dir))
+    return metrics.monthly_revenue(stored.read_fact(spark, _stored_fact(spark, source_dir)))
 
 
 def revenue_by_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,7 +186,7 @@ def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def restaurant_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return metrics.restaurant_leaderboard(marts.fct_order_items(src), src["restaurants"])
+    return metrics.restaurant_leaderboard(_fact(spark, source_dir), src["restaurants"])
 
 
 def top_products_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,14 +212,14 @@ def order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def addon_attach_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return metrics.addon_attach_rate(
-        marts.fct_order_items(src), src["products"], src["restaurants"]
+        _fact(spark, source_dir), src["products"], src["restaurants"]
     )
 
 
 def addon_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return metrics.addon_revenue_share(
-        marts.fct_order_items(src), src["products"], src["restaurants"]
+        _fact(spark, source_dir), src["products"], src["restaurants"]
     )
 
 
@@ -184,7 +237,7 @@ def sequential_test_monitoring(spark: SparkSession, source_dir: str) -> DataFram
 def experiment_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return exp.experiment_funnel_daily(
-        marts.fct_order_items(src), src["experiment_assignments"], src["experiment_exposures"]
+        _fact(spark, source_dir), src["experiment_assignments"], src["experiment_exposures"]
     )
 
 
@@ -224,6 +277,10 @@ def experiment_significance(spark: SparkSession, source_dir: str) -> DataFrame:
     return exp.experiment_significance(_users(spark, source_dir))
 
 
+def aa_test_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exp.aa_test_calibration(_users(spark, source_dir))
+
+
 def revenue_welch_test(spark: SparkSession, source_dir: str) -> DataFrame:
     return exp.revenue_welch_test(_users(spark, source_dir))
 
@@ -247,18 +304,18 @@ def novelty_effect_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
 def experiment_readout(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return exp.experiment_readout(
-        marts.fct_order_items(src), src["experiment_assignments"], src["experiment_exposures"]
+        _fact(spark, source_dir), src["experiment_assignments"], src["experiment_exposures"]
     )
 
 
 def intent_to_treat_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return exp.intent_to_treat_effect(marts.fct_order_items(src), src["experiment_assignments"])
+    return exp.intent_to_treat_effect(_fact(spark, source_dir), src["experiment_assignments"])
 
 
 def cuped_adjusted_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return exp.cuped_adjusted_effect(marts.fct_order_items(src), src["experiment_assignments"])
+    return exp.cuped_adjusted_effect(_fact(spark, source_dir), src["experiment_assignments"])
 
 
 def sample_ratio_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -279,7 +336,7 @@ def time_to_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return cust.cohort_retention(marts.fct_order_items(src), src["users"])
+    return cust.cohort_retention(_fact(spark, source_dir), src["users"])
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -288,7 +345,7 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def time_to_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return cust.time_to_first_order(marts.fct_order_items(src), src["users"])
+    return cust.time_to_first_order(_fact(spark, source_dir), src["users"])
 
 
 def reorder_interval(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -364,7 +421,7 @@ def stream_order_changes_upsert(spark: SparkSession, source_dir: str) -> DataFra
         spark,
         Sources(spark, source_dir)["food_orders"],
         stream_glob(source_dir, "order_changes"),
-        new_output_dir(spark, "stream_order_changes_upsert"),
+        _stream_place(spark, source_dir, "stream_order_changes_upsert", "order_changes", "food_orders"),
     )
 
 
@@ -373,7 +430,7 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         Sources(spark, source_dir)["food_orders"],
         stream_glob(source_dir, "order_changes"),
-        new_output_dir(spark, "stream_daily_revenue"),
+        _stream_place(spark, source_dir, "stream_daily_revenue", "order_changes", "food_orders"),
     )
 
 
@@ -382,7 +439,7 @@ def stream_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
         spark,
         Sources(spark, source_dir)["food_orders"],
         stream_glob(source_dir, "order_changes"),
-        new_output_dir(spark, "stream_status_counts"),
+        _stream_place(spark, source_dir, "stream_status_counts", "order_changes", "food_orders"),
     )
 
 
@@ -390,7 +447,7 @@ def stream_exposure_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_exposures.stream_exposure_dedup(
         spark,
         stream_glob(source_dir, "experiment_exposures"),
-        new_output_dir(spark, "stream_exposure_dedup"),
+        _stream_place(spark, source_dir, "stream_exposure_dedup", "experiment_exposures"),
     )
 
 
@@ -398,7 +455,7 @@ def stream_exposure_counts_hourly(spark: SparkSession, source_dir: str) -> DataF
     return stream_exposures.stream_exposure_counts_hourly(
         spark,
         stream_glob(source_dir, "experiment_exposures"),
-        new_output_dir(spark, "stream_exposure_counts_hourly"),
+        _stream_place(spark, source_dir, "stream_exposure_counts_hourly", "experiment_exposures"),
     )
 
 
@@ -421,42 +478,32 @@ def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 def quarantine_orphan_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Writes the quarantined lines to their own table and returns it as read back."""
     src = Sources(spark, source_dir)
-    path = new_output_dir(spark, "quarantine_orphan_items")
-    replace_table(
-        quality.quarantine_orphan_items(
-            src["order_items"], marts.current_orders(src), src["products"]
-        ),
-        path,
-    )
-    return spark.read.parquet(path)
+    orphans = quality.quarantine_orphan_items(src["order_items"], marts.current_orders(src), src["products"])
+    return stored.store_mart(orphans, layout_of(spark, source_dir), "orphan_items")
 
 
 # Stored tables
 
 
 def raw_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = stored.Layout(new_output_dir(spark, "warehouse"))
-    stored.raw_load(spark, source_dir, layout)
-    return stored.raw_load(spark, source_dir, layout)
+    return stored.raw_load(spark, source_dir, layout_of(spark, source_dir))
 
 
 def dim_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = stored.Layout(new_output_dir(spark, "warehouse"))
-    return stored.store_dim_users(spark, Sources(spark, source_dir)["users"], layout)
+    return stored.store_dim_users(spark, Sources(spark, source_dir)["users"], layout_of(spark, source_dir))
 
 
 def build_marts(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = stored.Layout(new_output_dir(spark, "warehouse"))
-    return stored.build_marts(spark, source_dir, layout)
+    return stored.build_marts(spark, source_dir, layout_of(spark, source_dir))
 
 
 def daily_revenue_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = stored.Layout(new_output_dir(spark, "warehouse"))
-    stored.store_fact(spark, _fact(spark, source_dir), layout)
+    layout = _stored_fact(spark, source_dir)
     return stored.daily_revenue_window(spark, layout, "2026-05-15", "2026-07-14")
 
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = stored.Layout(new_output_dir(spark, "warehouse"))
+    """Refreshes a fact of the orders copy alone, kept apart from the fact that the metrics read."""
+    layout = stored.Layout(f"{layout_of(spark, source_dir).root}/refreshed")
     stored.build_copy_fact(spark, source_dir, layout)
     return stored.incremental_fact_refresh(spark, source_dir, layout)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import minutes_between
 from ..operators.dedup import distinct_by_key, pick_per_key
 from ..operators.percentiles import nearest_rank
 from ..operators.upsert import apply_changes
-from ..sources.schemas import ORDER_FIELDS
+from ..sources.schemas import LINE_MONEY, ORDER_FIELDS
 
 DELETE_OP = "delete"
+COPIED_AT = "2026-08-17 00:00:00"
 
 
 def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
@@ -37,6 +38,82 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def order_versions(orders: DataFrame, changes: DataFrame, copied_at: str = COPIED_AT) -> DataFrame:
+    """Every known state of every order: its copied row, then its change rows.
+
+    ``sequence`` is the change's id, 0 for the copy; ``known_at`` is when the change
+    was made, for the copy when it was taken. Repeated rows count once.
+    """
+    values = [c for c in ORDER_FIELDS if c != "order_id"]
+    copy = distinct_by_key(orders, ["order_id"]).select(
+        "order_id", F.lit(0).cast("long").alias("sequence"), F.lit("copy").alias("op"), *values,
+        F.lit(copied_at).cast("timestamp_ntz").alias("known_at"),
+    )
+    feed = distinct_by_key(changes, ["change_id"]).select(
+        "order_id", F.col("change_id").alias("sequence"), "op", *values, F.col("changed_at").alias("known_at")
+    )
+    return copy.unionByName(feed)
+
+
+def order_history(versions: DataFrame) -> DataFrame:
+    """The versions of each order in sequence, with the period in which each was valid.
+
+    A version holds from its own time on, or from that of an earlier version if
+    that is later, so time never runs backwards and periods never overlap. The
+    last version is current unless it is a deletion.
+    """
+    in_turn = Window.partitionBy("order_id").orderBy(F.col("op") != "copy", "sequence")
+    begun = versions.select(
+        "order_id",
+        F.row_number().over(in_turn).alias("version"),
+        "op",
+        *[c for c in ORDER_FIELDS if c != "order_id"],
+        F.max("known_at").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)).alias("valid_from"),
+    )
+    following = Window.partitionBy("order_id").orderBy("version")
+    last = F.lead("version").over(following).isNull()
+    return begun.select(
+        "*",
+        F.lead("valid_from").over(following).alias("valid_to"),
+        (last & ~F.col("op").eqNullSafe(DELETE_OP)).alias("is_current"),
+    )
+
+
+def revenue_restatement(orders: DataFrame, changes: DataFrame, status: str = "completed") -> DataFrame:
+    """Per day, completed revenue as copied and as it is now, and what made the difference.
+
+    Each order's copied row meets its current row once. A copied row that counted
+    is refunded, cancelled or deleted by what its order is now; a current row whose
+    copied row did not count is added. ``corrected`` is the rest: changed totals,
+    moved dates and other statuses. Orders without a time form a day of their own (null).
+    """
+    fields = ("status", "total", "order_timestamp")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select("order_id", F.struct(*fields).alias(name))
+
+    both = side(distinct_by_key(orders, ["order_id"]), "was").join(side(apply_order_changes(orders, changes), "now"), "order_id", "full")
+    counted, counts = (F.coalesce(F.col(f"{s}.status") == status, F.lit(False)) for s in ("was", "now"))
+    was, now = (F.coalesce(f"{s}.total", F.lit(0).cast(LINE_MONEY)) for s in ("was", "now"))
+    ended = {
+        "refunded": F.col("now.status").eqNullSafe("refunded"),
+        "cancelled": F.col("now.status").eqNullSafe("cancelled"),
+        "deleted": F.col("now").isNull(),
+    }
+
+    def entry(day: str, **amounts: Column) -> Column:
+        names = ("copied_revenue", "current_revenue", *ended, "added")
+        return F.struct(F.to_date(day).alias("order_date"), *(amounts.get(n, F.lit(0)).cast(LINE_MONEY).alias(n) for n in names))
+
+    old = entry("was.order_timestamp", copied_revenue=was, **{n: F.when(c, was).otherwise(0) for n, c in ended.items()})
+    new = entry("now.order_timestamp", current_revenue=now, added=F.when(~counted, now).otherwise(0))
+    entries = both.select(F.inline(F.array_compact(F.array(F.when(counted, old), F.when(counts, new)))))
+    amounts = [c for c in entries.columns if c != "order_date"]
+    days = entries.groupBy("order_date").agg(*(F.sum(c).cast(LINE_MONEY).alias(c) for c in amounts))
+    rest = F.expr("current_revenue - copied_revenue + refunded + cancelled + deleted - added")
+    return days.withColumn("corrected", rest.cast(LINE_MONEY))
+
+
 def order_status_transitions(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Counts of status changes in the feed, from the previous status to the new one.
 
@@ -152,3 +229,38 @@ SELECT platform, count(*) AS placed_orders, count(minutes) AS completed_orders,
        CAST(quantile_disc(minutes, 0.9) AS DOUBLE) AS p90_minutes
 FROM t GROUP BY platform
 """
+
+ORDER_HISTORY_SQL = """
+WITH v AS (
+  SELECT order_id, 0 AS seq, 'copy' AS op, user_id, restaurant_id, order_timestamp, status, total, platform, basket_size,
+         TIMESTAMP '2026-08-17 00:00:00' AS known_at
+  FROM (SELECT DISTINCT * FROM food_orders)
+  UNION ALL
+  SELECT order_id, change_id, op, user_id, restaurant_id, order_timestamp, status, total, platform, basket_size, changed_at
+  FROM (SELECT DISTINCT * FROM order_changes)
+),
+n AS (SELECT *, row_number() OVER w AS version, max(known_at) OVER w AS valid_from FROM v
+      WINDOW w AS (PARTITION BY order_id ORDER BY op <> 'copy', seq ROWS UNBOUNDED PRECEDING))
+SELECT order_id, version, op, user_id, restaurant_id, order_timestamp, status, total, platform, basket_size, valid_from,
+       lead(valid_from) OVER w AS valid_to, lead(version) OVER w IS NULL AND op <> 'delete' AS is_current
+FROM n WINDOW w AS (PARTITION BY order_id ORDER BY version)
+"""
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH cur AS ({CURRENT_ORDERS_SQL}),
+was AS (SELECT order_id, CAST(order_timestamp AS DATE) AS day, coalesce(total, 0) AS total FROM (SELECT DISTINCT * FROM food_orders)
+        WHERE status = 'completed'),
+now AS (SELECT order_id, CAST(order_timestamp AS DATE) AS day, coalesce(total, 0) AS total FROM cur WHERE status = 'completed'),
+parts AS (
+  SELECT day, total AS copied, 0 AS present, CASE WHEN c.status = 'refunded' THEN total ELSE 0 END AS refunded,
+         CASE WHEN c.status = 'cancelled' THEN total ELSE 0 END AS cancelled,
+         CASE WHEN c.order_id IS NULL THEN total ELSE 0 END AS deleted, 0 AS added
+  FROM was LEFT JOIN (SELECT order_id, status FROM cur) c USING (order_id)
+  UNION ALL
+  SELECT day, 0, total, 0, 0, 0, CASE WHEN order_id IN (SELECT order_id FROM was) THEN 0 ELSE total END FROM now
+)
+SELECT day AS order_date, sum(copied) AS copied_revenue, sum(present) AS current_revenue, sum(refunded) AS refunded,
+       sum(cancelled) AS cancelled, sum(deleted) AS deleted, sum(added) AS added,
+       sum(present) - sum(copied) + sum(refunded) + sum(cancelled) + sum(deleted) - sum(added) AS corrected
+FROM parts GROUP BY day
+"""

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expr import days_between, money_double, month_key, pct
+from ..functions.expr import days_between, money_double, month_key, pct, ratio
 from ..operators.percentiles import nearest_rank
+from .changes import CURRENT_ORDERS_SQL
 from .metrics import COMPLETED
 from .staging import stg_users
 
@@ -196,6 +197,49 @@ def new_vs_returning_daily(fact: DataFrame) -> DataFrame:
     )
 
 
+def active_customers_rolling(orders: DataFrame, windows: tuple[int, ...] = (1, 7, 30), status: str = COMPLETED) -> DataFrame:
+    """Per calendar day, the customers who ordered in the days up to it, exact for every window.
+
+    A customer's order keeps them active for the length of a window; periods that
+    touch are merged. So each customer adds one where a period begins and takes one
+    away where it ends, and the running sum over the days is the distinct count. No
+    row is copied per day of a window.
+    """
+    days = (
+        orders.filter((F.col("status") == F.lit(status)) & F.col("user_id").isNotNull() & F.col("order_timestamp").isNotNull())
+        .select("user_id", F.to_date("order_timestamp").alias("day"))
+        .distinct()
+    )
+    own = Window.partitionBy("user_id").orderBy("day")
+    gaps = days.select(
+        "day",
+        F.date_diff("day", F.lag("day").over(own)).alias("since"),
+        F.date_diff(F.lead("day").over(own), "day").alias("until"),
+    )
+
+    def step(day: F.Column, n: int, window: int) -> F.Column:
+        return F.struct(day.alias("activity_date"), *(F.lit(n if w == window else 0).alias(f"active_{w}d") for w in windows))
+
+    steps = [
+        edge
+        for w in windows
+        for edge in (
+            F.when(F.coalesce(F.col("since") > w, F.lit(True)), step(F.col("day"), 1, w)),
+            F.when(F.coalesce(F.col("until") > w, F.lit(True)), step(F.date_add("day", w), -1, w)),
+        )
+    ]
+    names = [f"active_{w}d" for w in windows]
+    changes = gaps.select(F.inline(F.array_compact(F.array(*steps)))).groupBy("activity_date").agg(*(F.sum(n).alias(n) for n in names))
+    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).filter(F.col("first").isNotNull())
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("activity_date"))
+    # One row per day from here on.
+    so_far = Window.orderBy("activity_date").rowsBetween(Window.unboundedPreceding, 0)
+    counts = calendar.join(changes, "activity_date", "left").select(
+        "activity_date", *(F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in names)
+    )
+    return counts.withColumn("stickiness", ratio(names[0], names[-1]))
+
+
 # Reference SQL (DuckDB) for the queries above; fact-based ones read the CTE ``fct``.
 def _r(expr: str, places: int = 2) -> str:
     return f"(round_even(({expr}) * {10**places}.0, 0) / {10**places}.0)"
@@ -267,3 +311,19 @@ SELECT order_date, count(*) FILTER (WHERE order_date = first_date) AS new_custom
        count(*) FILTER (WHERE order_date > first_date) AS returning_customers
 FROM d JOIN f USING (user_id) GROUP BY order_date
 """
+
+ACTIVE_CUSTOMERS_ROLLING_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT user_id, CAST(order_timestamp AS DATE) AS day FROM ({CURRENT_ORDERS_SQL})
+  WHERE status = 'completed' AND user_id IS NOT NULL AND order_timestamp IS NOT NULL
+),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS activity_date FROM a),
+c AS (
+  SELECT activity_date,
+         (SELECT count(DISTINCT user_id) FROM a WHERE day = activity_date) AS active_1d,
+         (SELECT count(DISTINCT user_id) FROM a WHERE day BETWEEN activity_date - 6 AND activity_date) AS active_7d,
+         (SELECT count(DISTINCT user_id) FROM a WHERE day BETWEEN activity_date - 29 AND activity_date) AS active_30d
+  FROM d
+)
+SELECT *, active_1d / nullif(CAST(active_30d AS DOUBLE), 0) AS stickiness FROM c
+"""

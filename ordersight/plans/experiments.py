@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.distributions import chi_square_p_value, student_t_p_value
 from ..functions.expr import (
+    hash_bucket,
     hours_between,
     micros_between,
     normal_two_sided_p,
@@ -183,11 +184,17 @@ def experiment_significance(
     """
     exposed = users.filter(F.col("is_exp_exposed") == 1)
     sums = exposed.agg(*_arm_sums(exposed, control, "c"), *_arm_sums(exposed, treatment, "t"))
+    return _significance(sums, unit).withColumn("p_value", normal_two_sided_p(F.col("z_score")))
+
+
+def _significance(sums: DataFrame, unit: str = "user", keys: Sequence[str] = ()) -> DataFrame:
+    """Rates, revenue lift and z score from the sums of two arms, one test per row."""
     c_rate = F.when(F.col("c_n") > 0, ratio("c_multi", "c_orders"))
     t_rate = F.when(F.col("t_n") > 0, ratio("t_multi", "t_orders"))
     n_c = F.col("c_n") if unit == "user" else F.col("c_orders")
     n_t = F.col("t_n") if unit == "user" else F.col("t_orders")
     staged = sums.select(
+        *keys,
         F.col("c_n").alias("control_users"),
         F.col("t_n").alias("treatment_users"),
         c_rate.alias("control_rate"),
@@ -216,11 +223,39 @@ def experiment_significance(
     )
     z = F.when(valid, (F.col("treatment_rate") - F.col("control_rate")) / se)
     return with_pool.withColumn("z_score", z).select(
+        *keys,
         "control_users",
         "treatment_users",
         *(F.when(valid, F.col(c)).alias(c) for c in ("control_rate", "treatment_rate", "revenue_lift")),
         "z_score",
-        normal_two_sided_p(F.col("z_score")).alias("p_value"),
+    )
+
+
+def aa_test_calibration(users: DataFrame, runs: int = 1000, treatment_share: float = 0.5, critical_z: float = 1.96) -> DataFrame:
+    """The significance test on random splits of users who all had the same experience.
+
+    The exposed users of the control arm are split anew in every run, by the hash
+    that also assigns real experiments. No split can have an effect, so about one
+    in twenty should look significant; more means that the test overstates its
+    certainty. Each task adds up its users per run before anything is shuffled.
+    A run without a valid test has null results.
+    """
+    same = users.filter((F.col("exp_variant") == CONTROL) & (F.col("is_exp_exposed") == 1))
+    # The few rows per user grow a thousandfold here, so they are spread over all cores first.
+    spread = same.repartition(same.sparkSession.sparkContext.defaultParallelism, "user_id")
+    split = spread.withColumn("run", F.explode(F.sequence(F.lit(1), F.lit(runs)))).withColumn(
+        "exp_variant",
+        F.when(hash_bucket(F.concat(F.lit("aa_"), F.col("run").cast("string")), "user_id") < treatment_share, TREATMENT).otherwise(CONTROL),
+    )
+    sums = split.groupBy("run").agg(*_arm_sums(split, CONTROL, "c"), *_arm_sums(split, TREATMENT, "t"))
+    tests = _significance(sums, keys=["run"])
+    valid = F.col("z_score").isNotNull() & F.col("revenue_lift").isNotNull()
+    every = same.sparkSession.range(1, runs + 1).select(F.col("id").cast("int").alias("run"))
+    return every.join(tests, "run", "left").select(
+        "run",
+        *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("control_users", "treatment_users")),
+        *(F.when(valid, F.col(c)).alias(c) for c in ("revenue_lift", "z_score")),
+        F.when(valid, F.abs("z_score") > critical_z).alias("false_positive"),
     )
 
 
@@ -1043,3 +1078,20 @@ SELECT variant, assigned_users, ordering_users, completed_orders,
        {_r('CAST(multi AS DOUBLE) / nullif(completed_orders, 0) * 100', 4)} AS multi_item_order_pct
 FROM g
 """
+
+AA_TEST_CALIBRATION_SQL = f"""
+WITH u AS (SELECT * FROM ({USER_METRICS_SQL}) WHERE exp_variant = 'control' AND is_exp_exposed = 1),
+r AS (SELECT CAST(unnest(range(1, 1001)) AS INTEGER) AS run),
+s AS (SELECT run, completed_orders AS o, multi_item_orders AS m, total_spend AS y,
+             CAST('0x' || substr(md5('aa_' || run || ':' || user_id), 1, 8) AS BIGINT) / 4294967296.0 < 0.5 AS t FROM r, u),
+a AS (SELECT run, count(*) FILTER (NOT t) AS cn, count(*) FILTER (t) AS tn,
+             sum(m) FILTER (NOT t) / nullif(CAST(sum(o) FILTER (NOT t) AS DOUBLE), 0) AS cr,
+             sum(m) FILTER (t) / nullif(CAST(sum(o) FILTER (t) AS DOUBLE), 0) AS tr,
+             CAST(sum(y) FILTER (NOT t) AS DOUBLE) AS cy, CAST(sum(y) FILTER (t) AS DOUBLE) AS ty FROM s GROUP BY run),
+p AS (SELECT *, (cn * cr + tn * tr) / (cn + tn) AS pool FROM a),
+z AS (SELECT run, cn, tn, CASE WHEN cn > 0 AND tn > 0 AND pool > 0 AND pool < 1 AND cy <> 0 THEN (ty / tn) / (cy / cn) - 1 END AS lift,
+             (tr - cr) / sqrt(CASE WHEN pool > 0 AND pool < 1 THEN pool * (1 - pool) * (1.0 / cn + 1.0 / tn) END) AS z FROM p)
+SELECT run, coalesce(cn, 0) AS control_users, coalesce(tn, 0) AS treatment_users, lift AS revenue_lift,
+       CASE WHEN lift IS NOT NULL THEN z END AS z_score, CASE WHEN lift IS NOT NULL THEN abs(z) > 1.96 END AS false_positive
+FROM r LEFT JOIN z USING (run)
+"""

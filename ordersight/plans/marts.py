@@ -37,6 +37,13 @@ FACT_COLUMNS = [
     "order_month",
 ]
 
+FACT_SCHEMA = (
+    "item_id long, order_id long, product_id long, product_name string, restaurant_category string, "
+    "user_id long, user_city string, acquisition_channel string, restaurant_id long, "
+    "order_timestamp timestamp_ntz, status string, platform string, quantity int, "
+    "unit_price decimal(10,2), item_revenue decimal(18,2), order_revenue decimal(10,2), exp_variant string, "
+    "assigned_at timestamp_ntz, exposed_at timestamp_ntz, is_exp_exposed int, order_month int"
+)
 FACT_SORT = ["status", "order_timestamp", "user_id", "order_id"]
 
 

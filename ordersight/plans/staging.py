@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.cities import canonical_city
+from ..functions.cities import CITY_ALIASES, UNKNOWN_CITY, ascii_lower, canonical_city
 from ..operators.dedup import distinct_by_key
 from ..sources.schemas import LINE_MONEY
 
@@ -72,6 +72,35 @@ def city_alias_report(users: DataFrame) -> DataFrame:
     )
 
 
+def city_alias_suggestions(
+    users: DataFrame, aliases: dict[str, tuple[str, ...]] = CITY_ALIASES, most_edits: int = 2
+) -> DataFrame:
+    """A likely label for every typed city that the alias list misses, null where none is near.
+
+    The label with the nearest known spelling is proposed, if it is at most
+    ``most_edits`` letters away and no other label is as near. Outer white space and
+    the case of A to Z make no difference. The correct name of a label counts as
+    known here. Users are counted per spelling first, so each is compared once.
+    """
+    typed = (
+        users.filter(F.col("city").isNotNull() & (canonical_city("city", aliases) == UNKNOWN_CITY))
+        .groupBy(F.col("city").alias("raw_city"))
+        .agg(F.count_distinct("user_id").alias("users"))
+    )
+    key = ascii_lower(F.btrim("raw_city", F.lit(" \t\n\r\u00a0")))
+    near = F.array_sort(
+        F.array(
+            *(
+                F.struct(F.least(*(F.levenshtein(key, F.lit(w)) for w in {*known, label.lower()}), F.lit(1 << 30)).alias("edits"), F.lit(label).alias("label"))
+                for label, known in aliases.items()
+            ),
+            F.struct(F.lit(most_edits + 1).alias("edits"), F.lit(None).cast("string").alias("label")),
+        )
+    )
+    best, second = near[0], near[1]
+    return typed.withColumn("suggested_city", F.when(best["edits"] < second["edits"], best["label"]))
+
+
 # Reference SQL (DuckDB) for the canonical city of a typed city.
 _KEY_SQL = "translate(trim(city, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 CLEAN_CITY_SQL = f"""CASE
@@ -102,3 +131,20 @@ CITY_ALIAS_REPORT_SQL = f"""
 SELECT city AS raw_city, {CLEAN_CITY_SQL} AS clean_city, count(DISTINCT user_id) AS users
 FROM users GROUP BY city
 """
+
+CITY_ALIAS_SUGGESTIONS_SQL = f"""
+WITH known(label, word) AS (VALUES
+  ('Cairo', 'cario'), ('Cairo', 'cairo'), ('North Sinai', 'northsinai'), ('North Sinai', 'north  sinai'), ('North Sinai', 'sinai'),
+  ('North Sinai', 'north sinai'), ('Giza', 'giza'), ('Giza', 'gizaa'), ('Giza', 'giiza'), ('Alexandria', 'alex'),
+  ('Alexandria', 'alexandria'), ('Alexandria', 'alaxandria')),
+typed AS (SELECT city AS raw_city, count(DISTINCT user_id) AS users FROM users
+          WHERE city IS NOT NULL AND {CLEAN_CITY_SQL} = 'Unknown' GROUP BY city),
+-- One letter for each that is not ASCII, as the distance there counts bytes.
+d AS (SELECT raw_city, label, min(levenshtein(regexp_replace(translate(trim(raw_city, concat(' ', chr(9), chr(10), chr(13), chr(160))),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x7F]', '?', 'g'), word)) AS edits
+      FROM typed, known GROUP BY ALL),
+b AS (SELECT raw_city, min(edits) AS edits FROM d GROUP BY raw_city)
+SELECT raw_city, users, (SELECT CASE WHEN count(*) = 1 AND min(edits) <= 2 THEN min(label) END FROM d
+                         WHERE d.raw_city = typed.raw_city AND d.edits = b.edits) AS suggested_city
+FROM typed JOIN b USING (raw_city)
+"""

@@ -1,8 +1,9 @@
 """Jobs that store tables: the raw layer, the marts and their incremental refresh.
 
-Every stored table is replaced as a whole on each run (or, for the
-incremental refresh, exactly the month partitions it touches), so a rerun, or
-a run restarted after being stopped at any point, leaves the same tables.
+Every stored table is replaced as a whole on each run, by a version written
+beside the one in use (or, for the incremental refresh, exactly the month
+partitions it touches), so a rerun, or a run restarted after being stopped at
+any point, leaves the same tables.
 Marts are built from the stored raw layer, which also cuts the lineage: a
 lost executor recomputes from the raw files, not from the sources.
 """
@@ -22,15 +23,16 @@ from ..sources.schemas import SOURCES
 from ..sources.tables import (
     Sources,
     extract_table,
-    full_refresh,
     path_exists,
     read_stored,
     replace_partitions,
     replace_table,
+    source_path,
 )
-from .changes import CURRENT_ORDERS_SQL, apply_order_changes
+from ..sources.versions import Versions, record_of, resumable_place
+from .changes import CURRENT_ORDERS_SQL, apply_order_changes, order_history, order_versions
 from ..functions.expr import month_key
-from .marts import COPY_FACT_SQL, FACT_SORT, FCT_ORDER_ITEMS_SQL, build_fact, fct_order_items
+from .marts import COPY_FACT_SQL, FACT_SCHEMA, FACT_SORT, FCT_ORDER_ITEMS_SQL, build_fact, fct_order_items
 from .metrics import daily_revenue
 from .staging import STG_USERS_SQL, dim_users
 
@@ -42,9 +44,10 @@ RAW_LOAD_SCHEMA = StructType(
     ]
 )
 
+
 @dataclass(frozen=True)
 class Layout:
-    """Where one deployment keeps its stored tables."""
+    """Where one deployment keeps its stored tables, each in a folder of versions."""
 
     root: str
 
@@ -70,12 +73,10 @@ def raw_load(
         spec = SOURCES[name]
         source = extract_table(spark, source_dir, name)
         rows_read = source.count()
-        target = layout.raw(name)
-        full_refresh(distinct_by_key(source, [spec.key]), target, skip_if_empty=True)
-        rows_written = (
-            read_stored(spark, target, spec.schema).count() if path_exists(spark, target) else 0
-        )
-        return name, rows_read, rows_written
+        if rows_read:
+            rows = distinct_by_key(source, [spec.key])
+            Versions(spark, layout.raw(name)).replace(lambda path: replace_table(rows, path))
+        return name, rows_read, RawSources(spark, layout)[name].count()
 
     # The tables are independent, so their jobs are submitted concurrently;
     # the threads only submit jobs, the rows stay on the executors.
@@ -92,24 +93,70 @@ class RawSources(Sources):
         self.layout = layout
 
     def __getitem__(self, table: str) -> DataFrame:
-        path, schema = self.layout.raw(table), SOURCES[table].schema
-        if not path_exists(self.spark, path):  # no extract has had rows yet
+        path, schema = Versions(self.spark, self.layout.raw(table)).current(), SOURCES[table].schema
+        if path is None:  # no extract has had rows yet
             return self.spark.createDataFrame([], schema)
         return read_stored(self.spark, path, schema)
 
 
+def sources_record(spark: SparkSession, source_dir: str) -> str:
+    """A text that changes whenever one of the source tables does."""
+    return record_of(spark, [source_path(source_dir, name) for name in SOURCES])
+
+
+def store_mart(
+    df: DataFrame, layout: Layout, name: str, made_from: str = "", partition_by: str | None = None, sort_within: list[str] | None = None
+) -> DataFrame:
+    """Replace a stored table and return it as read back."""
+    spark, schema = df.sparkSession, df.schema
+    path = Versions(spark, layout.mart(name)).replace(lambda path: replace_table(df, path, partition_by, sort_within), made_from)
+    return read_stored(spark, path, schema)
+
+
 def store_dim_users(spark: SparkSession, users: DataFrame, layout: Layout) -> DataFrame:
     """Replace the stored user dimension and return it as read back."""
-    path = layout.mart("dim_users")
-    replace_table(dim_users(users), path, sort_within=["user_id"])
-    return spark.read.parquet(path)
+    return store_mart(dim_users(users), layout, "dim_users", sort_within=["user_id"])
 
 
-def store_fact(spark: SparkSession, fact: DataFrame, layout: Layout) -> DataFrame:
+def store_fact(spark: SparkSession, fact: DataFrame, layout: Layout, made_from: str = "") -> DataFrame:
     """Replace the stored fact, partitioned by month and sorted within files."""
-    path = layout.mart("fct_order_items")
-    replace_table(fact, path, partition_by="order_month", sort_within=FACT_SORT)
-    return read_stored(spark, path, fact.schema)
+    return store_mart(fact, layout, "fct_order_items", made_from, "order_month", FACT_SORT)
+
+
+def store_order_history(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
+    """Add the order versions not stored yet to those that are, and return the whole history.
+
+    The stored table only grows, by the rows that are new in the feed: a rerun, or a
+    run after one that was stopped, adds what is missing and nothing else. A new copy
+    of the orders, or a feed whose earlier files changed, starts a new table.
+    """
+    paths = {name: source_path(source_dir, name) for name in ("food_orders", "order_changes")}
+    path = f"{resumable_place(spark, layout.mart('order_versions'), [paths['food_orders']], paths['order_changes'])}/versions"
+    src = Sources(spark, source_dir)
+    versions = order_versions(src["food_orders"], src["order_changes"])
+    known, key = path_exists(spark, path), ["order_id", "op", "sequence"]
+    new = versions.join(read_stored(spark, path, versions.schema).select(*key), key, "left_anti") if known else versions
+    new.write.mode("append").parquet(path)
+    return order_history(read_stored(spark, path, versions.schema))
+
+
+def fact_path(spark: SparkSession, layout: Layout, made_from: str | None = None) -> str | None:
+    """Where the stored fact is; with ``made_from``, only if it was made from just these sources."""
+    return Versions(spark, layout.mart("fct_order_items")).current(made_from)
+
+
+def current_fact(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
+    """The fact of the present sources: as stored if they have not changed since, else built from them."""
+    if fact_path(spark, layout) and fact_path(spark, layout, sources_record(spark, source_dir)):
+        return read_fact(spark, layout)
+    return fct_order_items(Sources(spark, source_dir))
+
+
+def ensure_fact(spark: SparkSession, source_dir: str, layout: Layout) -> None:
+    """Store the fact anew, unless the stored one was made from the present sources."""
+    record = sources_record(spark, source_dir)
+    if not fact_path(spark, layout, record):
+        store_fact(spark, fct_order_items(Sources(spark, source_dir)), layout, record)
 
 
 def build_marts(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
@@ -118,10 +165,13 @@ def build_marts(spark: SparkSession, source_dir: str, layout: Layout) -> DataFra
     Returns one row per stored mart and month: the user dimension's row
     count (month NULL) and the fact's row count per stored month.
     """
-    raw_load(spark, source_dir, layout)
+    record = sources_record(spark, source_dir)
+    loaded = raw_load(spark, source_dir, layout)
     raw = RawSources(spark, layout)
     dim = store_dim_users(spark, raw["users"], layout)
-    fact = store_fact(spark, fct_order_items(raw), layout)
+    # After an empty extract the raw layer holds more than the sources do.
+    complete = loaded.where("rows_read = 0 AND rows_written > 0").isEmpty()
+    fact = store_fact(spark, fct_order_items(raw), layout, record if complete else "")
     dim_count = dim.agg(
         F.lit("dim_users").alias("mart"),
         F.lit(None).cast("int").alias("order_month"),
@@ -143,7 +193,10 @@ def read_fact(
     use); Catalyst would not derive the month condition from the timestamp
     on its own.
     """
-    fact = spark.read.parquet(layout.mart("fct_order_items"))
+    path = fact_path(spark, layout)
+    if path is None:
+        raise FileNotFoundError(f"no fact is stored under {layout.root}")
+    fact = read_stored(spark, path, FACT_SCHEMA)
     if start_date is None and end_date is None:
         return fact
     start = start_date or "0001-01-01"
@@ -256,7 +309,7 @@ def incremental_fact_refresh(spark: SparkSession, source_dir: str, layout: Layou
         src["experiment_assignments"],
         src["experiment_exposures"],
     )
-    path = layout.mart("fct_order_items")
+    path = fact_path(spark, layout)
     replace_partitions(fresh, path, "order_month", FACT_SORT)
     # A touched month whose orders all moved away or were deleted gets no
     # files from the dynamic overwrite; its old files are cleared explicitly.

@@ -184,6 +184,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a stored table with its schema; an empty table reads as no rows."""
     return spark.read.schema(schema).parquet(path)

@@ -17,6 +17,7 @@ from ordersight.plans import (
     marts,
     metrics,
     quality,
+    reports,
     staging,
     stored,
 )
@@ -93,6 +94,12 @@ CASES = {
     "addon_revenue_share": f(metrics.ADDON_REVENUE_SHARE_SQL),
     "sequential_test_monitoring": f(experiments.SEQUENTIAL_TEST_MONITORING_SQL),
     "restaurant_cross_sell_effect": f(experiments.RESTAURANT_CROSS_SELL_EFFECT_SQL),
+    "publish_reports": f(reports.PUBLISH_REPORTS_SQL),
+    "order_history": changes.ORDER_HISTORY_SQL,
+    "revenue_restatement": changes.REVENUE_RESTATEMENT_SQL,
+    "active_customers_rolling": customers.ACTIVE_CUSTOMERS_ROLLING_SQL,
+    "aa_test_calibration": f(experiments.AA_TEST_CALIBRATION_SQL),
+    "city_alias_suggestions": staging.CITY_ALIAS_SUGGESTIONS_SQL,
 }
 
 
