@@ -137,11 +137,11 @@ def code_vectors(vectors: DataFrame, parts: int = 8, size: int = 16, rounds: int
         df.write.mode("overwrite").option("compression", "zstd").parquet(path)
         return spark.read.schema(state).parquet(path)
 
+    if not length:
+        return spark.createDataFrame([], coded), Books(np.zeros((parts, 0, 0), dtype=np.int64), np.zeros((parts, 0), dtype=bool))
     start = np.array([whole(np.array(r["embedding"]))[0] for r in first if len(r["embedding"]) == length], dtype=np.int64)
     entries = start.reshape(-1, parts, length // parts).swapaxes(0, 1)
     books = Books(entries, np.ones(entries.shape[:2], dtype=bool))
-    if not length:
-        return spark.createDataFrame([], coded), books
     table = rewritten(usable.where(F.size("embedding") == length).mapInArrow(cut, state))
     for _ in range(rounds):
 

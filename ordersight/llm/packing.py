@@ -50,6 +50,8 @@ def fit(found: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     def slope(left: np.ndarray) -> np.ndarray:
         return left[found[0]] + left[found[1]] + left[found[2]]
 
+    if not found.size:
+        return np.zeros(0)
     scale = slope(used(np.ones(found.shape[1]))).max()  # bounds the largest eigenvalue of the least-squares matrix
     repeats = ahead = np.zeros(found.shape[1])
     momentum = 1.0
@@ -64,15 +66,26 @@ def fit(found: np.ndarray, histogram: np.ndarray) -> np.ndarray:
 def plan(counts: dict[int, int], capacity: int) -> list[tuple[list[int], int]]:
     """Patterns and how often each repeats, using every piece of the histogram once.
 
-    ``counts`` has the number of pieces of each length from 1 to ``capacity``.
+    ``counts`` has the number of pieces of each length from 1 to ``capacity``. Where
+    large pieces are so many that not all sequences can be full, patterns of three
+    would use up the small ones too fast, so patterns of two are tried as well.
+    """
+    return min((plan_with(counts, capacity, most) for most in (3, 2)), key=lambda made: sum(times for _, times in made))
+
+
+def plan_with(counts: dict[int, int], capacity: int, most: int) -> list[tuple[list[int], int]]:
+    """A plan from patterns of at most ``most`` pieces, and best fit for the rest.
+
     Fractions of repeats are carried over to the next pattern, which has nearly
     the same lengths, so that rounding loses none.
     """
     left = np.zeros(capacity + 1, dtype=np.int64)
     left[list(counts)] = list(counts.values())
     made = []
-    found = patterns(np.flatnonzero(left), capacity)
-    if found.size:
+    # A piece of more than half a sequence needs one of its own, so these choose their company first.
+    for large in (True, False):
+        found = patterns(np.flatnonzero(left), capacity)
+        found = found[:, ((2 * found[0] > capacity) == large) & (most >= (found > 0).sum(axis=0))]
         whole = np.diff(np.floor(np.cumsum(fit(found, left)) + 1e-6), prepend=0).astype(np.int64)
         for i in np.flatnonzero(whole).tolist():
             pattern = [x for x in found[:, i].tolist() if x]
