@@ -13,14 +13,12 @@ import base64
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ from ordersight.llm import text as tx
 #: How texts split into words before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RESULT = "doc_id long, ids array<int>, decoded binary"
-KEPT_WORDS = 1_500_000  # about 200 bytes each
+KEPT_WORDS = 500_000  # about 200 bytes each
 
 MERGE = """
 WITH RECURSIVE state(step, word, place, id, after, next_id) AS (
@@ -168,10 +166,15 @@ def pieces_of(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-@lru_cache(maxsize=1)
-def coder_of(ranks: Broadcast) -> Coder:
-    """The coder of this process, which keeps the words it knows from one task to the next."""
-    return Coder(ranks.value)
+def coder_of(kept: dict) -> Coder:
+    """The coder of this process, kept beside the ranks that tasks share.
+
+    So it lasts, with the words it knows, from one task to the next. Spark drops
+    both from a worker when another stage needs it.
+    """
+    if "coder" not in kept:
+        kept["coder"] = Coder(kept["ranks"])
+    return kept["coder"]
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -182,10 +185,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     the ids stand for. No text stands for a special token. Null and empty texts
     have no ids. ``ranks`` must hold every single byte; see ``read_ranks``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast({"ranks": ranks})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = coder_of(shared)
+        coder = coder_of(shared.value)
         for b in batches:
             for first, stop, _, _ in tx.slices(b.column("text")):
                 ids = coder.encode([t or "" for t in b.column("text").slice(first, stop - first).to_pylist()])
