@@ -32,13 +32,18 @@ def letter(text: Column, place: Column | int) -> Column:
     return F.ascii(F.substring(text, place, 1))
 
 
+def bit(code: Column) -> Column:
+    """A letter as one of 64 bits, which some letters share."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63))
+
+
 def branches(words: DataFrame, least_length: int) -> DataFrame:
     """Where the path of each word, forwards and backwards, meets a branch of the trie.
 
     A branch is a beginning that different letters, or a letter and an end,
     follow. Row: the word as read (``path``), ``back``, its ``n``, the ``depth`` and ``node``
-    of the branch, the depth and node of the next one on the path, and ``own``:
-    whether this word speaks for the edge between them.
+    of the branch, the depth and node of the next one on the path with the letters
+    that follow there, and ``own``: whether this word speaks for the edge between them.
     """
     ways = F.array(*(F.struct(p.alias("path"), F.lit(b).alias("back")) for p, b in ((F.col("word"), False), (F.reverse("word"), True))))
     paths = words.select("n", F.inline(ways))
@@ -47,12 +52,13 @@ def branches(words: DataFrame, least_length: int) -> DataFrame:
     paths = paths.select("path", "back", "n", F.explode(depths).alias("depth"))
     paths = paths.withColumn("node", F.xxhash64("back", F.substring("path", F.lit(1), F.col("depth"))))
     follows, name = letter(F.col("path"), F.col("depth") + 1), F.xxhash64("path")
-    nodes = paths.groupBy("node").agg(F.min(follows).alias("low"), F.max(follows).alias("high"), F.min(name).alias("speaker"))
+    nodes = paths.groupBy("node").agg(F.min(follows).alias("low"), F.max(follows).alias("high"), F.min(name).alias("speaker"), F.bit_or(bit(follows)).alias("letters"))
     onward = Window.partitionBy("path", "back").orderBy("depth")
-    return paths.join(nodes.where("low < high").select("node", "speaker"), "node").select(
+    return paths.join(nodes.where("low < high").select("node", "speaker", "letters"), "node").select(
         "path", "back", "n", "depth", "node",
         F.lead("depth").over(onward).alias("next_depth"),
         F.lead("node").over(onward).alias("next_node"),
+        F.lead("letters").over(onward).alias("next_letters"),
         (F.lead("speaker").over(onward) == name).alias("own"),
     )
 
@@ -69,14 +75,16 @@ def near_words(words: DataFrame, least_length: int = 1) -> DataFrame:
         "node",
         F.substring("path", F.col("depth") + 1, F.coalesce("next_depth", F.char_length("path")) - F.col("depth")).alias("label"),
         F.col("next_node").alias("child"),
+        F.col("next_letters").alias("letters"),
         F.when(end, F.col("path")).alias("near"),
         F.col("n").alias("near_n"),
     )
     edges = edges.withColumn("first", letter(F.col("label"), 1)).withColumn("others", F.substring("label", 2, 1 << 30))
 
     def matches(rest: str, label: str) -> Column:
-        """Whether an edge takes the word on: wholly, if the edge ends a word."""
-        return F.startswith(rest, label) & (F.col("child").isNotNull() | (F.octet_length(rest) == F.octet_length(label)))
+        """Whether an edge takes the word on: to its end if the edge ends a word, else to a branch for its next letter."""
+        known = bit(letter(F.col(rest), F.char_length(label) + 1)).bitwiseAND(F.col("letters")) != 0
+        return F.startswith(rest, label) & F.coalesce(known, F.octet_length(rest) == F.octet_length(label))
 
     def onward(rest: str, label: str) -> Column:
         return F.substring(rest, F.char_length(label) + 1, F.lit(1 << 30))
