@@ -24,40 +24,40 @@ from ordersight.llm.training import id_remainder
 
 
 def with_ids(docs: DataFrame) -> DataFrame:
-    """Give rows without an id one that follows from their text, above all usual ids."""
+    """``doc_id``, ``text`` and the whole ``row``; those without an id get one from their text, above all usual ids."""
     own = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    return docs.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), own))
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), own).alias("doc_id"), "text", F.struct("*").alias("row"))
 
 
 def without(docs: DataFrame, found: DataFrame, name: str) -> DataFrame:
-    """The rows of ``docs`` whose id, given or made by ``with_ids``, is not among those found."""
-    ids = with_ids(docs.select("*", F.col("doc_id").alias("given_id")))
-    kept = ids.join(stored(found.select("doc_id").distinct(), name), "doc_id", "left_anti")
-    return kept.withColumnRenamed("doc_id", "own_id").withColumnRenamed("given_id", "doc_id")
+    """The rows of ``docs``, as ``with_ids`` gives them, whose id is not among those found."""
+    return with_ids(docs).join(stored(found.select("doc_id").distinct(), name), "doc_id", "left_anti")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     scores = score_toxicity(with_ids(docs), table(spark, folder, "labels"), id_remainder(5) != 0)
-    return without(docs, scores.where("score >= 0.5"), "toxic").select(docs.columns)
+    return without(docs, scores.where("score >= 0.5"), "toxic").select("row.*")
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that much of a source shares. A text that they make up wholly ends up empty."""
-    return drop_boilerplate(docs).select(docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    cleaned = drop_boilerplate(docs.select("source", "text", others.alias("row")))
+    return cleaned.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, and one row of those repeated with their id."""
     groups = similar_groups(with_ids(docs)).where("component_id <> doc_id")
-    kept = without(docs, groups, "similar-documents").withColumn("text_code", F.xxhash64("text"))
-    return kept.dropDuplicates(["own_id", "text_code"]).select(docs.columns)
+    kept = without(docs, groups, "similar-documents").select("doc_id", F.xxhash64("text").alias("code"), "row")
+    return kept.dropDuplicates(["doc_id", "code"]).select("row.*")
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = find_leaks(with_ids(docs), table(spark, folder, "benchmark"))
-    return without(docs, leaks, "leaks").select(docs.columns)
+    return without(docs, leaks, "leaks").select("row.*")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

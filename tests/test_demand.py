@@ -30,9 +30,11 @@ def test_beats_repeating_last_week(spark, folder):
     assert error < 0.9 * plain and least >= 0
     assert found.count() == 7 * orders.select("restaurant_id").dropna().distinct().count()
     # Without the changes only what came is different.
-    alone = demand_forecast(orders, orders)
-    key = ["restaurant_id", "order_date", "forecast_orders"]
-    assert alone.select(key).exceptAll(found.select(key)).isEmpty()
+    forecasts = [
+        {(r.restaurant_id, r.order_date, round(r.forecast_orders, 9)) for r in df.collect()}
+        for df in (found, demand_forecast(orders, orders))
+    ]
+    assert forecasts[0] == forecasts[1]
 
 
 def test_quiet_restaurants_and_no_orders(spark):
