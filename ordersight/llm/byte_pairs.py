@@ -27,7 +27,7 @@ from ordersight.llm import text as tx
 #: How texts split into words before encoding.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RESULT = "doc_id long, ids array<int>, decoded binary"
-KEPT_WORDS = 500_000  # about 200 bytes each
+KEPT_WORDS = 300_000  # about 200 bytes each
 
 MERGE = """
 WITH RECURSIVE state(step, word, place, id, after, next_id) AS (
@@ -86,7 +86,7 @@ class Coder:
         self.ranks = ranks
         self.split = regex.compile(PATTERN)
         self.bytes = np.array([ranks[bytes([i])] for i in range(256)], dtype=np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
         parts = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         self.load("merges", **dict(zip(("first", "second", "rank"), np.array(parts, dtype=np.int32).T)))
         self.load("vocabulary", id=np.array(list(ranks.values()), dtype=np.int32), letters=[t.decode("latin-1") for t in ranks])

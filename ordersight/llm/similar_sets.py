@@ -105,18 +105,25 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = tx.RollingHash()
         for b in batches:
-            parts = list(shingles(b.column("text"), roll))
+            parts, sizes = [], []
+            for first, stop, row, code in shingles(b.column("text"), roll):
+                parts.append(code)
+                sizes.append(np.bincount(row, minlength=stop - first))
             if not parts:
                 continue
-            codes, n = np.unique(np.concatenate([p[3] for p in parts]), return_counts=True)
+            codes = np.concatenate(parts)
+            parts.clear()
+            codes.sort()
+            starts = np.flatnonzero(np.r_[len(codes) > 0, codes[1:] != codes[:-1]][: len(codes)])
+            n = np.diff(starts, append=len(codes))
             often = n >= max(2, WIDESPREAD * b.num_rows / 2)
-            sizes = np.concatenate([np.bincount(row, minlength=stop - first) for first, stop, row, _ in parts])
-            sizes, k = np.unique(sizes, return_counts=True)
+            codes, n = codes[starts[often]], n[often]
+            sizes, k = np.unique(np.concatenate(sizes), return_counts=True)
             yield tx.batch(
                 COUNTS,
-                np.r_[codes[often].view(np.int64), np.zeros(len(sizes), np.int64)],
-                np.r_[np.full(often.sum(), -1), sizes].astype(np.int32),
-                np.r_[n[often], k],
+                np.r_[codes.view(np.int64), np.zeros(len(sizes), np.int64)],
+                np.r_[np.full(len(n), -1), sizes].astype(np.int32),
+                np.r_[n, k],
             )
 
     counts = stored(docs.mapInArrow(count, COUNTS).groupBy("code", "size").agg(F.sum("n").alias("n")), "shingle-counts")
