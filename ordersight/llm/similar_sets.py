@@ -24,11 +24,15 @@ from ordersight.llm.components import connected
 from ordersight.llm.storage import stored
 
 WIDTH = 5
-#: A shingle is widespread if this share of the documents holds it. A text of n shingles can
-#: bring at most n of them, so there are at most (mean shingles a text) / WIDESPREAD in all.
-WIDESPREAD = 0.001
+#: Documents that must hold a shingle to make it widespread, at any size of the corpus. So the
+#: lists of other shingles stay short, and pairs grow with the number of documents.
+WIDESPREAD = 30
+#: Widespread shingles are marked in a map of this many bits. Where another one shares its
+#: place, it counts as widespread too, which only changes the order in which sets are listed.
+MARKS = 1 << 26
 LIGHT_MOST = 12
-COUNTS = "code long, size int, n long"
+COUNTS = "key long, n long"
+HALF = np.uint64(1 << 63)
 SETS = "doc long, n int, sum1 long, sum2 long, bits binary, keys array<long>"
 
 
@@ -107,41 +111,41 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         for b in batches:
             parts, sizes = [], []
             for first, stop, row, code in shingles(b.column("text"), roll):
-                parts.append(code)
+                parts.append(code[code < HALF])
                 sizes.append(np.bincount(row, minlength=stop - first))
             if not parts:
                 continue
+            sizes, k = np.unique(np.concatenate(sizes), return_counts=True)
+            yield tx.batch(COUNTS, -1 - sizes, k)
             codes = np.concatenate(parts)
             parts.clear()
             codes.sort()
             starts = np.flatnonzero(np.r_[len(codes) > 0, codes[1:] != codes[:-1]][: len(codes)])
             n = np.diff(starts, append=len(codes))
-            often = n >= max(2, WIDESPREAD * b.num_rows / 2)
-            codes, n = codes[starts[often]], n[often]
-            sizes, k = np.unique(np.concatenate(sizes), return_counts=True)
-            yield tx.batch(
-                COUNTS,
-                np.r_[codes.view(np.int64), np.zeros(len(sizes), np.int64)],
-                np.r_[np.full(len(n), -1), sizes].astype(np.int32),
-                np.r_[n, k],
-            )
-
-    counts = stored(docs.mapInArrow(count, COUNTS).groupBy("code", "size").agg(F.sum("n").alias("n")), "shingle-counts")
-    sizes = {r["size"]: r["n"] for r in counts.where("size >= 0").select("size", "n").toLocalIterator()}
-    least = max(8, WIDESPREAD * sum(sizes.values()))
-    often = counts.where((F.col("size") < 0) & (F.col("n") >= least)).select("code").toArrow().column(0)
-    context = docs.sparkSession.sparkContext
-    widespread = context.broadcast(np.sort(often.to_numpy().view(np.uint64)))
+            codes = codes[starts].view(np.int64)
+            for a in range(0, len(codes), 1 << 18):
+                yield tx.batch(COUNTS, codes[a : a + (1 << 18)], n[a : a + (1 << 18)])
+
+    # Sizes have keys below 0. Sets list their lowest codes first, so only the lower half is counted.
+    counts = docs.mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where((F.col("key") < 0) | (F.col("n") >= WIDESPREAD)), "shingle-counts")
+    sizes = {-1 - r["key"]: r["n"] for r in counts.where("key < 0").toLocalIterator()}
+    places = counts.where("key >= 0").select((F.col("key") % MARKS).alias("place"))
+    marks = places.groupBy(F.expr("cast(place div 64 as int)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
+    marked = np.zeros(MARKS // 64, dtype=np.uint64)
+    marked[marks.column(0).to_numpy()] = marks.column(1).to_numpy().view(np.uint64)
+    widespread = docs.sparkSession.sparkContext.broadcast(marked)
     bound = light_bound(sizes)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        roll, often = tx.RollingHash(), widespread.value
+        roll, marked = tx.RollingHash(), widespread.value
         for b in batches:
             for first, stop, row, code in shingles(b.column("text"), roll):
                 n = np.bincount(row, minlength=stop - first)
                 begin = np.r_[0, np.cumsum(n)]
                 total = lambda x: np.diff(np.r_[np.uint64(0), np.cumsum(x)][begin]).view(np.int64)
-                late = often[np.minimum(np.searchsorted(often, code), len(often) - 1)] == code if len(often) else np.zeros(len(code), bool)
+                place = code % np.uint64(MARKS)
+                late = (marked[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & (code < HALF)
                 order = np.lexsort((code, late, row))
                 listed = (np.arange(len(row)) - begin[row] < n[row] // 5 + 1) & (n[row] > bound)
                 keys_row, keys = row[listed], code[order][listed]

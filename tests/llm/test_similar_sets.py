@@ -31,6 +31,7 @@ def components(ids, linked):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_groups_equal_all_pairs(spark, seed, monkeypatch):
+    monkeypatch.setattr(ss, "WIDESPREAD", 30 if seed == 1 else 3)
     r = random.Random(seed)
     vocabulary = [f"{c}{k}" for c in "abÉ" for k in range(60)]
     passage = r.choices(vocabulary, k=30)
