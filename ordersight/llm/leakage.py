@@ -28,6 +28,7 @@ from ordersight.llm import text as tx
 
 TERMS = 1 << 16  # words share this many hashed terms
 RANK = 96
+SHORT = 5  # items of fewer words count only word for word
 RARE = 3  # rare words of an item that must stand close together
 BLOCK = 4000  # items that a task holds at a time
 CHUNK = 1 << 12  # words or places looked at together
@@ -35,14 +36,35 @@ LEAKS = "doc_id long, item_id long, cosine double, overlap double, answered bool
 
 
 def terms_of(data: np.ndarray, bounds: np.ndarray, roll: tx.RollingHash) -> tuple[np.ndarray, np.ndarray]:
-    """Row and 64-bit code of every word; ASCII letters count as lower case, other ASCII marks as blanks."""
+    """Row and 64-bit code of every word; ASCII letters count as lower case, other ASCII marks as blanks.
+
+    Characters of Chinese, Japanese, Thai, Lao, Khmer and Burmese, which write no blanks
+    between words, are words of their own.
+    """
     data = WORDS[data]
     starts, ends, rows = tx.words(data, bounds)
+    cuts = unspaced(data)
+    if len(cuts):
+        cuts = np.union1d(cuts, cuts + 3)
+        starts = np.union1d(starts, cuts[(cuts < len(data)) & (data[np.minimum(cuts, len(data) - 1)] != 32)])
+        ends = np.union1d(ends, cuts[(cuts > 0) & (data[cuts - 1] != 32)])
+        rows = np.searchsorted(bounds, starts, "right") - 1
     return rows, roll.words(data, starts, ends)
 
 
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without blanks begin in UTF-8; they have three bytes each."""
+    at = np.flatnonzero(LEADS[data])
+    at = at[at + 2 < len(data)]
+    lead, second = data[at], data[at + 1]
+    thai_lao = (lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB)
+    burmese_khmer = (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    return at[(lead >= 0xE3) | thai_lao | burmese_khmer]
+
+
 WORDS = tx.LOWER.copy()
 WORDS[[*range(48), *range(58, 65), *range(91, 97), *range(123, 128)]] = 32
+LEADS = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA)])
 
 
 def term(codes: np.ndarray) -> np.ndarray:
@@ -112,13 +134,16 @@ class Item:
     """An item's words as bit masks, for subsequences, and the words of its answer.
 
     ``span`` is the length of a stretch that can hold it, ``least`` how many of
-    its words a stretch must hold in order.
+    its words a stretch must hold in order. Items of fewer than ``SHORT`` words
+    must stand there as they are.
     """
 
     def __init__(self, codes: np.ndarray, answer: int, overlap: float, answered: float) -> None:
         self.size, self.answer = len(codes), codes[len(codes) - answer :].tobytes() if answer else b""
         self.span = self.size + self.size // 4 + 1
         self.least = max(1, math.ceil((min(overlap, answered) if answer else overlap) * self.size - 1e-9))
+        if self.size < SHORT:
+            self.span = self.least = self.size
         self.masks: dict[int, int] = {}
         for i, c in enumerate(codes.tolist()):
             self.masks[c] = self.masks.get(c, 0) | (1 << i)
@@ -229,8 +254,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.8, answered
     length holds in order), ``answered`` (the item's last sentence stands in or
     near it) and the ``cosine`` of the two. A pair counts from an overlap of
     ``overlap`` on, with the answer from ``answered`` on; all such pairs are
-    found. Null and empty texts match nothing, nor do items of fewer than five
-    words. Rows without an id are left out.
+    found. Items of two to four words count only where they stand word for word.
+    Null and empty texts match nothing, nor do items of a single word. Repeated
+    rows give a pair once. Rows without an id are left out.
     """
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
@@ -244,7 +270,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, overlap: float = 0.8, answered
             roll, (vectors, weights) = tx.RollingHash(), space.value
             words = lambda texts: terms_of(*tx.buffers(pa.array(texts, pa.string())), roll)
             rows, codes = words([t for _, t in given])
-            long = np.flatnonzero(np.bincount(rows, minlength=len(given)) >= 5)
+            long = np.flatnonzero(np.bincount(rows, minlength=len(given)) >= 2)
             if not len(long):
                 return
             texts = [given[i] for i in long]

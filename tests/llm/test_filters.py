@@ -27,6 +27,25 @@ def test_boilerplate_lines(spark):
     assert found[100] == ("Home | Shop\nrare", 0) and found[200] == (None, 0) and found[201] == ("", 0)
 
 
+def test_boilerplate_of_small_sites(spark):
+    """A menu on all four pages goes; two copies of a page, or a line on half of the pages, stay."""
+    rows = [(i, f"Home | Menu\nstory {i}" + "\nhalf" * (i < 2), "four") for i in range(4)]
+    rows += [(10, "one story\nand its end", "copied"), (11, "one story\nand its end", "copied"), (12, "", "copied")]
+    found = {r.doc_id: r.text for r in drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: t.removeprefix("Home | Menu\n") for i, t, _ in rows}
+    assert drop_boilerplate(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_distrust_follows_long_chains(spark):
+    """Each of fifteen hosts links to the next, the last to a blocked page; the chain's own targets stay allowed."""
+    rows = [(i, f"http://h{i}.net/", f'<a href="{"http:" * (i % 2)}//h{i + 1}.net/x">') for i in range(15)]
+    rows += [(20, "http://h15.net/", '<a href="//after.net/">'), (21, "http://after.net/", None), (22, "http://h15.net/bad/", None)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in judge_pages(frame, [("h15.net", "/bad/", "block")]).collect()}
+    assert got == {i: "allow" if i == 21 else "block" for i, *_ in rows}
+    assert judge_pages(frame.limit(0)).collect() == []
+
+
 def test_addresses(spark):
     link = '<a href="http://bad.com/x">'
     rows = [
@@ -106,6 +125,49 @@ def test_leaks_in_prose_of_common_words(spark):
     assert {(x.doc_id, x.item_id) for x in found.collect()} == {(i, i) for i in range(300)}
 
 
+def test_short_items_and_scripts_without_blanks(spark):
+    items = [(1, "name four red rivers"), (2, "日本で一番高い山は何ですか"), (3, "river"), (4, "red rivers")]
+    docs = [
+        (10, "please, Name four RED rivers now"),
+        (11, "name four very red, wide rivers"),
+        (12, "次の質問:日本で一番高い山は何ですか。富士山です"),
+        (13, "日本の山は高い"),
+        (14, "river"),
+    ]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(x.doc_id, x.item_id) for x in found.collect()} == {(10, 1), (10, 4), (12, 2)}
+
+
+def test_leaks_equal_brute_force(spark):
+    """Every stretch of every text against every item, with few words so that many pairs are near the bound."""
+    r = random.Random(11)
+    vocabulary = ["".join(r.choices("abcdefghij", k=5)) for _ in range(60)]
+    items = [r.choices(vocabulary, k=r.randint(2, 14)) for _ in range(40)]
+    texts = []
+    for i in range(80):
+        told = [w for w in r.choice(items) if r.random() < 0.85]
+        at = r.randint(0, len(told))
+        texts.append(r.choices(vocabulary, k=r.randint(0, 30)) + told[:at] + r.choices(vocabulary, k=r.randint(0, 2)) + told[at:])
+
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            old = row[:]
+            for j, y in enumerate(b, 1):
+                row[j] = old[j - 1] + 1 if x == y else max(old[j], row[j - 1])
+        return row[-1]
+
+    def holds(text, item):
+        n = len(item)
+        span, least = (n, n) if n < 5 else (n + n // 4 + 1, 0.8 * n - 1e-9)
+        return any(common(text[j : j + span], item) >= least for j in range(len(text)))
+
+    want = {(i, k) for i, t in enumerate(texts) for k, item in enumerate(items) if holds(t, item)}
+    frames = [spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(x)], f"{c} long, text string") for x, c in ((texts, "doc_id"), (items, "item_id"))]
+    assert {(x.doc_id, x.item_id) for x in find_leaks(*frames).collect()} == want
+    assert 30 < len(want) < 3000
+
+
 def labelled(spark, bad, seed):
     r = random.Random(seed)
     words = ["".join(r.choices("aeioulmnrst", k=r.randint(2, 8))) for _ in range(300)]
