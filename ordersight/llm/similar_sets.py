@@ -31,8 +31,7 @@ WIDESPREAD = 30
 #: place, it counts as widespread too, which only changes the order in which sets are listed.
 MARKS = 1 << 26
 LIGHT_MOST = 12
-COUNTS = "key long, n long"
-HALF = np.uint64(1 << 63)
+COUNTS = "size int, code int, n long"
 SETS = "doc long, n int, sum1 long, sum2 long, bits binary, keys array<long>"
 
 
@@ -111,26 +110,27 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         for b in batches:
             parts, sizes = [], []
             for first, stop, row, code in shingles(b.column("text"), roll):
-                parts.append(code[code < HALF])
+                parts.append(code)
                 sizes.append(np.bincount(row, minlength=stop - first))
             if not parts:
                 continue
             sizes, k = np.unique(np.concatenate(sizes), return_counts=True)
-            yield tx.batch(COUNTS, -1 - sizes, k)
+            yield tx.batch(COUNTS, sizes.astype(np.int32), np.zeros(len(k), np.int32), k)
             codes = np.concatenate(parts)
             parts.clear()
-            codes.sort()
+            codes = np.sort(codes.astype(np.uint32))
             starts = np.flatnonzero(np.r_[len(codes) > 0, codes[1:] != codes[:-1]][: len(codes)])
             n = np.diff(starts, append=len(codes))
-            codes = codes[starts].view(np.int64)
+            codes = codes[starts].view(np.int32)
             for a in range(0, len(codes), 1 << 18):
-                yield tx.batch(COUNTS, codes[a : a + (1 << 18)], n[a : a + (1 << 18)])
-
-    # Sizes have keys below 0. Sets list their lowest codes first, so only the lower half is counted.
-    counts = docs.mapInArrow(count, COUNTS).groupBy("key").agg(F.sum("n").alias("n"))
-    counts = stored(counts.where((F.col("key") < 0) | (F.col("n") >= WIDESPREAD)), "shingle-counts")
-    sizes = {-1 - r["key"]: r["n"] for r in counts.where("key < 0").toLocalIterator()}
-    places = counts.where("key >= 0").select((F.col("key") % MARKS).alias("place"))
+                part = codes[a : a + (1 << 18)]
+                yield tx.batch(COUNTS, np.full(len(part), -1, np.int32), part, n[a : a + (1 << 18)])
+
+    # Shingles are counted by half of their code, which takes less room in the shuffle. Those that share it count as one.
+    counts = docs.mapInArrow(count, COUNTS).groupBy("size", "code").agg(F.sum("n").alias("n"))
+    counts = stored(counts.where((F.col("size") >= 0) | (F.col("n") >= WIDESPREAD)), "shingle-counts")
+    sizes = {r["size"]: r["n"] for r in counts.where("size >= 0").toLocalIterator()}
+    places = counts.where("size < 0").select(F.expr(f"pmod(code, {MARKS})").alias("place"))
     marks = places.groupBy(F.expr("cast(place div 64 as int)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
     marked = np.zeros(MARKS // 64, dtype=np.uint64)
     marked[marks.column(0).to_numpy()] = marks.column(1).to_numpy().view(np.uint64)
@@ -145,7 +145,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                 begin = np.r_[0, np.cumsum(n)]
                 total = lambda x: np.diff(np.r_[np.uint64(0), np.cumsum(x)][begin]).view(np.int64)
                 place = code % np.uint64(MARKS)
-                late = (marked[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool) & (code < HALF)
+                late = (marked[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
                 order = np.lexsort((code, late, row))
                 listed = (np.arange(len(row)) - begin[row] < n[row] // 5 + 1) & (n[row] > bound)
                 keys_row, keys = row[listed], code[order][listed]
@@ -190,7 +190,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     one = sets.where("n > 0 and doc is not null").groupBy(*same)
     one = stored(one.agg(F.min("doc").alias("doc"), F.first("bits").alias("bits"), F.first("keys").alias("keys")), "distinct-sets")
     lists = one.select(F.posexplode("keys").alias("place", "key"), "doc", "n")
-    heads = lists.groupBy("key").agg(F.min(F.struct("doc", "n", "place")).alias("top"), F.count("*").alias("size")).where("size > 1")
+    heads = lists.groupBy("key").agg(F.min(F.struct("place", "doc", "n")).alias("top"), F.count("*").alias("size")).where("size > 1")
     heads = heads.select("key", F.col("top.doc").alias("head"), F.col("top.n").alias("head_n"), F.col("top.place").alias("head_place"))
     lists = stored(lists.join(heads, "key"), "inverted-lists")
     texts = stored(docs.join(lists.select("doc").distinct(), "doc").groupBy("doc").agg(F.max("text").alias("text")), "texts")
@@ -207,7 +207,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         near = near.select("a", "b").join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
         return stored(near.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "similar")
 
-    # First the documents of a list meet the list's first. Where this leaves a list in several
+    # First the documents of a list meet its head, the one with the fewest rarer shingles. In a group
+    # of near copies these are its own edits, so what is near any other is near the head. Where this leaves a list in several
     # components, the documents of different ones meet; within one, more links change nothing.
     # What stands before the first shingle that two sets share is in one of them only, so two
     # heavy sets that stand further down their lists than they may differ need not meet there.
@@ -216,7 +217,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         early = f"9 * ({place} + {other_place}) <= {n} + {other_n}"
         return f"5 * {few} >= 4 * greatest({n}, {other_n}) and ({early} or {few} <= {5 * bound // 4})"
 
-    first = links(lists.where("head < doc").where(may_meet("n", "place", "head_n", "head_place")).select(F.col("head").alias("a"), F.col("doc").alias("b")))
+    first = links(lists.where("head <> doc").where(may_meet("n", "place", "head_n", "head_place")).select(F.least("head", "doc").alias("a"), F.greatest("head", "doc").alias("b")))
     joined = connected(first)
     reached = lists.join(joined.withColumnRenamed("id", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     split = reached.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
