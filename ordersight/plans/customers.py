@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expr import days_between, money_double, month_key, pct, ratio
-from ..operators.percentiles import nearest_rank
+from ..operators.percentiles import join_on_groups, nearest_ranks
 from .changes import CURRENT_ORDERS_SQL
 from .metrics import COMPLETED
 from .staging import stg_users
@@ -82,18 +82,21 @@ def time_to_first_order(fact: DataFrame, users: DataFrame) -> DataFrame:
         .agg(F.min("order_timestamp").alias("first_order_at"))
     )
     joined = stg_users(users).join(first, "user_id", "left")
-    return (
+    counts = (
         joined.select(
             "acquisition_channel", days_between("first_order_at", "signup_date").alias("days")
         )
-        .groupBy("acquisition_channel")
-        .agg(
-            F.count(F.lit(1)).alias("signups"),
-            F.count("days").alias("converted"),
-            nearest_rank("days", 0.5).alias("median_days"),
-            nearest_rank("days", 0.9).alias("p90_days"),
-        )
+        .groupBy("acquisition_channel", "days")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_channel = counts.groupBy("acquisition_channel").agg(
+        F.sum("n").alias("signups"),
+        F.sum(F.when(F.col("days").isNotNull(), F.col("n")).otherwise(0)).alias("converted"),
+    )
+    days = nearest_ranks(
+        counts, ["acquisition_channel"], "days", {"median_days": 0.5, "p90_days": 0.9}, [1, 1 / 1440]
     )
+    return join_on_groups(per_channel, days, ["acquisition_channel"], "left")
 
 
 def consecutive_gaps(orders: DataFrame, bucket: str = "hour") -> DataFrame:

@@ -27,7 +27,7 @@ from ..functions.expr import (
     ratio,
     round_half_even,
 )
-from ..operators.percentiles import nearest_rank
+from ..operators.percentiles import join_on_groups, nearest_ranks
 from ..operators.skew import join_salting_hot_keys, top_keys
 from ..sources.schemas import LINE_MONEY
 from .assignments import XSELL, first_assignment_per_user, first_exposure_per_user
@@ -709,7 +709,8 @@ def experiment_funnel_daily(
     variant of that first assignment); ``ordering_users``,
     ``completed_orders`` and ``multi_item_orders`` count the day's completed
     orders of assigned users. The three sources are unioned and reduced in
-    one aggregation, so no outer join is needed.
+    one aggregation, so no outer join is needed. The orders of the most
+    frequent users meet their assignments in several tasks.
     """
     fa = first_assignment_per_user(assignments).filter(F.col("variant").isNotNull())
     arms = fa.select("experiment_name", "user_id", "variant")
@@ -739,7 +740,15 @@ def experiment_funnel_daily(
         )
         .unionByName(
             shape(
-                orders.join(arms, "user_id"),
+                join_salting_hot_keys(
+                    orders,
+                    arms,
+                    "user_id",
+                    top_keys(orders.select("user_id"), "user_id"),
+                    spread_by=["order_id"],
+                    how="inner",
+                    unique_small=False,
+                ),
                 "order_timestamp",
                 zero,
                 zero,
@@ -842,13 +851,19 @@ def time_to_exposure(assignments: DataFrame, exposures: DataFrame) -> DataFrame:
             hours_between("first_exposed_at", "assigned_at").alias("hours"),
         )
     )
-    return hours.groupBy("experiment_name", "variant").agg(
-        F.count(F.lit(1)).alias("assigned_users"),
-        F.count("hours").alias("exposed_users"),
-        F.count_if(F.col("hours") < 0).alias("exposed_before_assignment"),
-        nearest_rank("hours", 0.5).alias("median_hours"),
-        nearest_rank("hours", 0.9).alias("p90_hours"),
+    arm = ["experiment_name", "variant"]
+    counts = hours.groupBy(*arm, "hours").agg(F.count(F.lit(1)).alias("n"))
+
+    def users(where: Column) -> Column:
+        return F.sum(F.when(where, F.col("n")).otherwise(0))
+
+    per_arm = counts.groupBy(*arm).agg(
+        F.sum("n").alias("assigned_users"),
+        users(F.col("hours").isNotNull()).alias("exposed_users"),
+        users(F.col("hours") < 0).alias("exposed_before_assignment"),
     )
+    ranks = nearest_ranks(counts, arm, "hours", {"median_hours": 0.5, "p90_hours": 0.9}, [24, 1 / 60])
+    return join_on_groups(per_arm, ranks, arm, "left")
 
 
 # Reference SQL (DuckDB) for the readouts above; fact-based ones read the CTE ``fct``.

@@ -1,8 +1,12 @@
 """Generic operators against their plain counterparts on rows the test builds."""
 
+import math
+import random
+
 from pyspark.sql import functions as F
 
 from ordersight.operators.dedup import earliest_first, pick_per_key
+from ordersight.operators.percentiles import nearest_ranks
 from ordersight.operators.skew import join_salting_hot_keys, top_keys
 from ordersight.operators.upsert import apply_changes
 
@@ -62,3 +66,16 @@ def test_apply_changes_newest_wins_and_deletes(spark):
     assert _rows(out) == [(1, "a7"), (3, "c"), (4, "d")]
     again = apply_changes(out, changes, ["k"], F.col("seq"), F.col("del"), ["k", "v"])
     assert _rows(again) == _rows(out)
+
+
+def test_nearest_ranks_equal_sorting(spark):
+    r = random.Random(5)
+    groups = {"even": [r.uniform(-40, 400) for _ in range(300)], None: [r.choice([-1.5, 0.25, 3.0]) for _ in range(41)], "one": [7.125]}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("even", None), ("empty", None)]
+    counts = spark.createDataFrame(rows, "g string, v double").groupBy("g", "v").agg(F.count("*").alias("n"))
+    shares = {"low": 0.0, "mid": 0.5, "high": 0.9, "top": 1.0}
+    got = {x.g: x for x in nearest_ranks(counts, ["g"], "v", shares, [24, 0.5]).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        for name, q in shares.items():
+            assert got[g][name] == sorted(values)[max(1, math.ceil(q * len(values))) - 1]
