@@ -32,7 +32,7 @@ WIDESPREAD = 30
 MARKS = 1 << 26
 LIGHT_MOST = 12
 COUNTS = "size int, code int, n long"
-SETS = "doc long, n int, sum1 long, sum2 long, bits binary, keys array<long>"
+SETS = "doc long, n int, sum1 long, sum2 long, bits binary, rare int, keys array<long>"
 
 
 def shingles(column: pa.Array, roll: tx.RollingHash) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -169,6 +169,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                     total(code),
                     total(tx.mix(code)),
                     pa.array(sketch(row, code, n), pa.binary()),
+                    np.bincount(row[~late], minlength=stop - first).astype(np.int32),
                     tx.lists(keys_row, keys.view(np.int64), stop - first),
                 )
 
@@ -188,11 +189,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = stored(docs.mapInArrow(describe, SETS), "sets")
     same = ["n", "sum1", "sum2"]
     one = sets.where("n > 0 and doc is not null").groupBy(*same)
-    one = stored(one.agg(F.min("doc").alias("doc"), F.first("bits").alias("bits"), F.first("keys").alias("keys")), "distinct-sets")
-    lists = one.select(F.posexplode("keys").alias("place", "key"), "doc", "n")
-    heads = lists.groupBy("key").agg(F.min(F.struct("place", "doc", "n")).alias("top"), F.count("*").alias("size")).where("size > 1")
+    one = stored(one.agg(F.min("doc").alias("doc"), F.first("bits").alias("bits"), F.first("rare").alias("rare"), F.first("keys").alias("keys")), "distinct-sets")
+    lists = one.select(F.posexplode("keys").alias("place", "key"), "doc", "n", "rare")
+    heads = lists.groupBy("key").agg(F.min(F.struct("rare", "doc", "n", "place")).alias("top"), F.count("*").alias("size")).where("size > 1")
     heads = heads.select("key", F.col("top.doc").alias("head"), F.col("top.n").alias("head_n"), F.col("top.place").alias("head_place"))
-    lists = stored(lists.join(heads, "key"), "inverted-lists")
+    lists = stored(lists.drop("rare").join(heads, "key"), "inverted-lists")
     texts = stored(docs.join(lists.select("doc").distinct(), "doc").groupBy("doc").agg(F.max("text").alias("text")), "texts")
 
     def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
@@ -207,8 +208,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
         near = near.select("a", "b").join(side(texts, "a", "text"), "a").join(side(texts, "b", "text"), "b")
         return stored(near.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"), "similar")
 
-    # First the documents of a list meet its head, the one with the fewest rarer shingles. In a group
-    # of near copies these are its own edits, so what is near any other is near the head. Where this leaves a list in several
+    # First the documents of a list meet its head, the one with the fewest rare shingles. In a group
+    # of near copies these are its own edits, so what is near any other is near the head,
+    # which is the same in most of their lists. Where this leaves a list in several
     # components, the documents of different ones meet; within one, more links change nothing.
     # What stands before the first shingle that two sets share is in one of them only, so two
     # heavy sets that stand further down their lists than they may differ need not meet there.
