@@ -15,6 +15,7 @@ from itertools import combinations
 from math import comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -199,7 +200,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
         return df.select(F.col("doc").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    possible = F.udf(may_link, "boolean")
+    @F.pandas_udf("boolean")
+    def possible(n: pd.Series, bits: pd.Series, other_n: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([may_link(*pair) for pair in zip(n, bits, other_n, other)], dtype=bool)
 
     def links(pairs: DataFrame) -> DataFrame:
         """Of pairs of documents ``a`` and ``b``, those that are similar."""
@@ -212,11 +215,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     # of near copies these are its own edits, so what is near any other is near the head,
     # which is the same in most of their lists. Where this leaves a list in several
     # components, the documents of different ones meet; within one, more links change nothing.
-    # What stands before the first shingle that two sets share is in one of them only, so two
-    # heavy sets that stand further down their lists than they may differ need not meet there.
+    # What stands before the first shingle that two sets share is in one of them only. So two
+    # heavy sets need not meet where either has too few shingles left to share with the other.
     def may_meet(n: str, place: str, other_n: str, other_place: str) -> str:
         few = f"least({n}, {other_n})"
-        early = f"9 * ({place} + {other_place}) <= {n} + {other_n}"
+        early = f"9 * least({n} - {place}, {other_n} - {other_place}) >= 4 * ({n} + {other_n})"
         return f"5 * {few} >= 4 * greatest({n}, {other_n}) and ({early} or {few} <= {5 * bound // 4})"
 
     first = links(lists.where("head <> doc").where(may_meet("n", "place", "head_n", "head_place")).select(F.least("head", "doc").alias("a"), F.greatest("head", "doc").alias("b")))
