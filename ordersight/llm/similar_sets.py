@@ -32,7 +32,10 @@ WIDESPREAD = 30
 #: place, it counts as widespread too, which only changes the order in which sets are listed.
 MARKS = 1 << 26
 LIGHT_MOST = 12
-COUNTS = "size int, code int, n long"
+#: Shingle codes are counted in parts of so many neighbouring codes; part -1 counts texts by their number of shingles.
+PART = 1 << 22
+PACKED = "part int, codes binary, n binary"
+COUNTS = "part int, code long, n long"
 SETS = "doc long, n int, sum1 long, sum2 long, bits binary, rare int, keys array<long>"
 
 
@@ -109,29 +112,49 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         roll = tx.RollingHash()
         for b in batches:
-            parts, sizes = [], []
+            found, sizes = [], []
             for first, stop, row, code in shingles(b.column("text"), roll):
-                parts.append(code)
-                sizes.append(np.bincount(row, minlength=stop - first))
-            if not parts:
+                found.append(code.astype(np.uint32))
+                sizes.append(np.minimum(np.bincount(row, minlength=stop - first), PART - 1))
+            if not found:
                 continue
-            sizes, k = np.unique(np.concatenate(sizes), return_counts=True)
-            yield tx.batch(COUNTS, sizes.astype(np.int32), np.zeros(len(k), np.int32), k)
-            codes = np.concatenate(parts)
-            parts.clear()
-            codes = np.sort(codes.astype(np.uint32))
-            starts = np.flatnonzero(np.r_[len(codes) > 0, codes[1:] != codes[:-1]][: len(codes)])
-            n = np.diff(starts, append=len(codes))
-            codes = codes[starts].view(np.int32)
-            for a in range(0, len(codes), 1 << 18):
-                part = codes[a : a + (1 << 18)]
-                yield tx.batch(COUNTS, np.full(len(part), -1, np.int32), part, n[a : a + (1 << 18)])
+            codes, n = np.unique(np.concatenate(found), return_counts=True)
+            part, starts = np.unique(codes // np.uint32(PART), return_index=True)
+            ends = np.r_[starts[1:], len(codes)].astype(np.int64)
+            codes, n = (codes % np.uint32(PART)).astype(np.uint32), n.astype(np.uint32)
+            pack = lambda x: [x[i:j].tobytes() for i, j in zip(starts, ends)]
+            size, texts = np.unique(np.concatenate(sizes), return_counts=True)
+            yield tx.batch(
+                PACKED,
+                np.r_[-1, part.astype(np.int64)].astype(np.int32),
+                pa.array([size.astype(np.uint32).tobytes(), *pack(codes)], pa.binary()),
+                pa.array([texts.astype(np.uint32).tobytes(), *pack(n)], pa.binary()),
+            )
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up one part after the other; rows come in the order of their parts."""
+        own, total = None, np.zeros(PART, dtype=np.int64)
+
+        def result() -> pa.RecordBatch:
+            code = np.flatnonzero(total >= (1 if own == -1 else WIDESPREAD))
+            return tx.batch(COUNTS, np.full(len(code), own, np.int32), code + max(own, 0) * PART, total[code])
+
+        for b in batches:
+            for part, codes, n in zip(*(b.column(c).to_pylist() for c in ("part", "codes", "n"))):
+                if part != own:
+                    if own is not None:
+                        yield result()
+                    own = part
+                    total[:] = 0
+                total[np.frombuffer(codes, np.uint32)] += np.frombuffer(n, np.uint32)
+        if own is not None:
+            yield result()
 
     # Shingles are counted by half of their code, which takes less room in the shuffle. Those that share it count as one.
-    counts = docs.mapInArrow(count, COUNTS).groupBy("size", "code").agg(F.sum("n").alias("n"))
-    counts = stored(counts.where((F.col("size") >= 0) | (F.col("n") >= WIDESPREAD)), "shingle-counts")
-    sizes = {r["size"]: r["n"] for r in counts.where("size >= 0").toLocalIterator()}
-    places = counts.where("size < 0").select(F.expr(f"pmod(code, {MARKS})").alias("place"))
+    packed = docs.mapInArrow(count, PACKED).repartition("part").sortWithinPartitions("part")
+    counts = stored(packed.mapInArrow(add_up, COUNTS), "shingle-counts")
+    sizes = {r["code"]: r["n"] for r in counts.where("part < 0").toLocalIterator()}
+    places = counts.where("part >= 0").select(F.expr(f"pmod(code, {MARKS})").alias("place"))
     marks = places.groupBy(F.expr("cast(place div 64 as int)").alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 as int)))").alias("bits")).toArrow()
     marked = np.zeros(MARKS // 64, dtype=np.uint64)
     marked[marks.column(0).to_numpy()] = marks.column(1).to_numpy().view(np.uint64)
