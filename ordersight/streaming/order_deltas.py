@@ -1,182 +1,43 @@
-"""Incremental per-day, per-status order figures from the change stream.
-
-Each order's applied state (change id, day, status, total) lives in Spark's
-state store, keyed by ``order_id`` (``applyInPandasWithState``). The state is
-initialised from the orders copy, which a stream-static join attaches to each
-change row. When a change newer than the applied one arrives, the operator
-emits a retraction of the order's old (day, status, total) and an insertion
-of the new one; older, repeated or superseded rows emit nothing. A delete
-only retracts. The deltas of each micro-batch go to the idempotent batch log,
-so a replayed batch (after a restart) overwrites its own deltas and the
-state store rolls back with the checkpoint. The live figures are the copy's
-figures plus the sum of all deltas, so each micro-batch costs work in
-proportion to its own rows.
+"""Per-day and per-status order figures, kept current from the change stream.
+
+A stateful aggregation keeps each order's newest change, and every micro-batch
+logs the orders that it changed, so a batch costs work in proportion to its own
+rows and late or repeated changes have no effect. In the figures an order's
+newest change takes the place of its copied row: the order leaves its old day and
+status and counts under the new ones, or no longer at all if it was deleted. A
+stopped job resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    DateType,
-    DecimalType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
-from ..operators.dedup import distinct_by_key
-from ..sources.schemas import SOURCES
-from ..sources.tables import path_exists
+from .orders import current_orders_from_log, latest_change_stream
 from .state_log import run_to_log
 
-# The state update runs inside tasks; shipping it by value means the
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = StructType(
-    [
-        StructField("order_id", LongType()),
-        StructField("order_date", DateType()),
-        StructField("status", StringType()),
-        StructField("d_orders", LongType()),
-        StructField("d_revenue", DecimalType(18, 2)),
-    ]
-)
-
-STATE_SCHEMA = StructType(
-    [
-        StructField("change_id", LongType()),
-        StructField("present", LongType()),
-        StructField("order_date", DateType()),
-        StructField("status", StringType()),
-        StructField("total", StringType()),
-    ]
-)
-
-
-def _value(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
-def _total(v):
-    from decimal import Decimal
-
-    v = _value(v)
-    return None if v is None else Decimal(str(v))
-
-
-def _apply(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True)
-    order_id = int(key[0])
-    if state.exists:
-        change_id, present, day, status, total = state.get
-        total = _total(total)
-    else:
-        first = rows.iloc[0]
-        present = int(bool(first["copy_present"]))
-        change_id, day, status = None, _value(first["copy_date"]), _value(first["copy_status"])
-        total = _total(first["copy_total"])
-    newest = rows.sort_values("change_id").iloc[-1]
-    if change_id is not None and int(newest["change_id"]) <= int(change_id):
-        return
-    out = []
-    if present:
-        out.append((order_id, day, status, -1, None if total is None else -total))
-    deleted = bool(newest["deleted"])
-    new_day, new_status, new_total = (
-        _value(newest["order_date"]),
-        _value(newest["status"]),
-        _total(newest["total"]),
-    )
-    if not deleted:
-        out.append((order_id, new_day, new_status, 1, new_total))
-    state.update(
-        (
-            int(newest["change_id"]),
-            0 if deleted else 1,
-            None if deleted else new_day,
-            None if deleted else new_status,
-            None if deleted or new_total is None else str(new_total),
-        )
-    )
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
+COUNTED = ["order_id", "order_timestamp", "status", "total"]
 
-def delta_stream(spark: SparkSession, copy: DataFrame, changes_path: str) -> DataFrame:
-    """Streaming retract/insert deltas per order change, keyed by order."""
-    base = distinct_by_key(copy, ["order_id"]).select(
-        "order_id",
-        F.lit(True).alias("copy_present"),
-        F.to_date("order_timestamp").alias("copy_date"),
-        F.col("status").alias("copy_status"),
-        F.col("total").alias("copy_total"),
-    )
-    feed = spark.readStream.schema(SOURCES["order_changes"].schema).parquet(changes_path)
-    rows = feed.select(
-        "order_id",
-        "change_id",
-        (F.col("op") == F.lit("delete")).alias("deleted"),
-        F.to_date("order_timestamp").alias("order_date"),
-        "status",
-        "total",
-    ).join(base, "order_id", "left").withColumn(
-        "copy_present", F.coalesce(F.col("copy_present"), F.lit(False))
-    )
-    return rows.groupBy("order_id").applyInPandasWithState(
-        _apply, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
-
-def _figures(spark: SparkSession, copy: DataFrame, log_dir: str) -> DataFrame:
-    """Orders and exact revenue per (day, status): the copy's plus every logged delta."""
-    base = distinct_by_key(copy, ["order_id"]).select(
-        F.to_date("order_timestamp").alias("order_date"),
-        "status",
-        F.lit(1).cast("bigint").alias("d_orders"),
-        F.col("total").cast("decimal(18,2)").alias("d_revenue"),
-    )
-    rows = base
-    if path_exists(spark, log_dir):  # else no batch has been logged yet
-        deltas = spark.read.parquet(log_dir).select("order_date", "status", "d_orders", "d_revenue")
-        rows = base.unionByName(deltas)
-    return rows.groupBy("order_date", "status").agg(
-        F.sum("d_orders").alias("orders"),
-        F.sum("d_revenue").cast("decimal(18,2)").alias("revenue"),
-    )
-
-
-def run_deltas(spark: SparkSession, copy: DataFrame, changes_path: str, out_dir: str) -> str:
-    """Process the change stream (resuming from its checkpoint); returns the delta log folder."""
-    log_dir = f"{out_dir}/order_deltas"
-    run_to_log(delta_stream(spark, copy, changes_path), log_dir, f"{out_dir}/checkpoint", "append")
-    return log_dir
+def live_orders(spark: SparkSession, copy: DataFrame, changes_path: str, out_dir: str) -> DataFrame:
+    """What the figures need of every current order, after all changes that have arrived."""
+    log_dir = f"{out_dir}/newest_changes/log"
+    changes = latest_change_stream(spark, changes_path, COUNTED)
+    run_to_log(changes, log_dir, f"{out_dir}/newest_changes/checkpoint")
+    return current_orders_from_log(spark, copy, log_dir, COUNTED)
 
 
 def stream_daily_revenue(
     spark: SparkSession, copy: DataFrame, changes_path: str, out_dir: str
 ) -> DataFrame:
     """Live completed orders and order revenue per day, kept from the change stream."""
-    figures = _figures(spark, copy, run_deltas(spark, copy, changes_path, out_dir))
+    orders = live_orders(spark, copy, changes_path, out_dir)
     return (
-        figures.filter(
-            (F.col("status") == F.lit("completed"))
-            & F.col("order_date").isNotNull()
-            & (F.col("orders") > 0)
-        )
-        .select(
-            "order_date",
-            F.col("orders").alias("completed_orders"),
-            F.col("revenue").alias("order_revenue"),
+        orders.filter((F.col("status") == F.lit("completed")) & F.col("order_timestamp").isNotNull())
+        .groupBy(F.to_date("order_timestamp").alias("order_date"))
+        .agg(
+            F.count(F.lit(1)).alias("completed_orders"),
+            F.sum("total").cast("decimal(18,2)").alias("order_revenue"),
         )
     )
 
@@ -185,9 +46,5 @@ def stream_status_counts(
     spark: SparkSession, copy: DataFrame, changes_path: str, out_dir: str
 ) -> DataFrame:
     """Running count of current orders per status, kept from the change stream."""
-    figures = _figures(spark, copy, run_deltas(spark, copy, changes_path, out_dir))
-    return (
-        figures.groupBy("status")
-        .agg(F.sum("orders").alias("orders"))
-        .filter(F.col("orders") > 0)
-    )
+    orders = live_orders(spark, copy, changes_path, out_dir)
+    return orders.groupBy("status").agg(F.count(F.lit(1)).alias("orders"))

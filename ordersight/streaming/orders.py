@@ -12,6 +12,8 @@ checkpoint and converges to the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
@@ -31,10 +33,12 @@ LATEST_CHANGE_SCHEMA = StructType(
 )
 
 
-def latest_change_stream(spark: SparkSession, changes_path: str) -> DataFrame:
-    """Streaming aggregation: the newest change per order seen so far."""
+def latest_change_stream(
+    spark: SparkSession, changes_path: str, columns: Sequence[str] = ORDER_FIELDS
+) -> DataFrame:
+    """Streaming aggregation: the newest change per order seen so far, with the given order columns."""
     feed = spark.readStream.schema(SOURCES["order_changes"].schema).parquet(changes_path)
-    other = [c for c in ORDER_FIELDS if c != "order_id"]
+    other = [c for c in columns if c != "order_id"]
     packed = F.struct(
         F.col("change_id").alias("change_id"),
         (F.col("op") == F.lit("delete")).alias("deleted"),
@@ -47,16 +51,20 @@ def latest_change_stream(spark: SparkSession, changes_path: str) -> DataFrame:
     )
 
 
-def current_orders_from_log(spark: SparkSession, copy: DataFrame, log_dir: str) -> DataFrame:
+def current_orders_from_log(
+    spark: SparkSession, copy: DataFrame, log_dir: str, columns: Sequence[str] = ORDER_FIELDS
+) -> DataFrame:
     """The orders copy with the latest logged change per order applied."""
-    latest = read_latest(spark, log_dir, ["order_id"], LATEST_CHANGE_SCHEMA)
+    logged = {"order_id", "change_id", "deleted", *columns}
+    schema = StructType([f for f in LATEST_CHANGE_SCHEMA if f.name in logged])
+    latest = read_latest(spark, log_dir, ["order_id"], schema)
     return apply_changes(
         copy,
         latest,
         ["order_id"],
         sequence=F.col("change_id"),
         deleted=F.col("deleted"),
-        columns=ORDER_FIELDS,
+        columns=columns,
     )
 
 

@@ -84,6 +84,24 @@ def test_delta_stream_restart_with_late_rows_matches_batch(spark, odd_dir):
     assert _rows(daily) == _rows(want_daily)
 
 
+@pytest.mark.parametrize("figures", ["stream_daily_revenue"])
+def test_order_figures_keep_their_state_inside_spark(spark, odd_dir, monkeypatch, figures):
+    from ordersight.streaming import order_deltas
+
+    plans, run = [], order_deltas.run_to_log
+
+    def noting(stream, *args):
+        plans.append(stream._jdf.queryExecution().logical().toString())
+        run(stream, *args)
+
+    monkeypatch.setattr(order_deltas, "run_to_log", noting)
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed = f"{odd_dir}/order_change[s].parquet"
+    assert getattr(order_deltas, figures)(spark, Sources(spark, odd_dir)["food_orders"], feed, out_dir).count()
+    # A Python call per order took most of the time.
+    assert len(plans) == 1 and "Pandas" not in plans[0]
+
+
 def test_exposure_stream_restart_matches_batch(spark, odd_dir):
     src = Sources(spark, odd_dir)
     feed_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
