@@ -84,7 +84,7 @@ def test_delta_stream_restart_with_late_rows_matches_batch(spark, odd_dir):
     assert _rows(daily) == _rows(want_daily)
 
 
-@pytest.mark.parametrize("figures", ["stream_daily_revenue"])
+@pytest.mark.parametrize("figures", ["stream_daily_revenue", "stream_status_counts"])
 def test_order_figures_keep_their_state_inside_spark(spark, odd_dir, monkeypatch, figures):
     from ordersight.streaming import order_deltas
 
