@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ordersight.session import TASK_INPUT
 from ordersight.sources.schemas import SOURCES
 from ordersight.sources.tables import Sources, conform_schema, extract_jdbc
 
@@ -45,3 +46,12 @@ def test_conform_schema_casts_and_fills(spark):
     out = conform_schema(df, SOURCES["users"].schema)
     assert out.schema == SOURCES["users"].schema
     assert out.first().user_id == 5
+
+
+def test_reading_sources_bounds_the_input_of_a_task(spark, odd_dir):
+    session = spark.newSession()
+    Sources(session, odd_dir)
+    assert session.conf.get(TASK_INPUT) == "16m"
+    session.conf.set(TASK_INPUT, "32m")
+    Sources(session, odd_dir)
+    assert session.conf.get(TASK_INPUT) == "32m"
