@@ -67,3 +67,9 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_exact_under_skew(spark, skewed, name):
     assert_same(getattr(jobs, name)(spark, skewed), run_sql(skewed, CASES[name]))
+
+
+def test_the_fact_merges_orders_and_changes_once(spark, odd_dir):
+    plan = marts.fct_order_items(Sources(spark, odd_dir))._jdf.queryExecution().optimizedPlan().toString()
+    # One repartition for the lines and one for the merged orders.
+    assert plan.count("RepartitionByExpression [order_id") == 2
