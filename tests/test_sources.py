@@ -4,10 +4,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ordersight.session import TASK_INPUT
+from ordersight.session import PARTITIONS, TASK_INPUT
 from ordersight.sources.schemas import SOURCES
 from ordersight.sources.tables import Sources, conform_schema, extract_jdbc
 
+from .builders import ts, write_sources
+
 
 def test_jdbc_extract_by_key_ranges(spark, sample_dir):
     # An embedded, in-process Derby database stands in for the operational one.
@@ -55,3 +57,18 @@ def test_reading_sources_bounds_the_input_of_a_task(spark, odd_dir):
     session.conf.set(TASK_INPUT, "32m")
     Sources(session, odd_dir)
     assert session.conf.get(TASK_INPUT) == "32m"
+
+
+def test_larger_tables_are_dealt_to_more_partitions(spark, monkeypatch):
+    folder = write_sources(spark, {"users": [(1, ts("2026-01-01"), "Cairo", "organic")]})
+    session = spark.newSession()
+    Sources(session, folder)["users"]
+    assert session.conf.get(PARTITIONS, None) is None
+    monkeypatch.setattr("ordersight.session.PARTITION_INPUT", 10)
+    users = Sources(session, folder)["users"]
+    wanted = int(session.conf.get(PARTITIONS))
+    assert wanted > int(session.conf.get("spark.sql.shuffle.partitions"))
+    assert users.repartition("user_id").rdd.getNumPartitions() <= wanted
+    session.conf.set(PARTITIONS, str(2 * wanted))
+    Sources(session, folder)["users"]
+    assert session.conf.get(PARTITIONS) == str(2 * wanted)
