@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ordersight.session import PARTITIONS, TASK_INPUT
 from ordersight.sources.schemas import SOURCES
-from ordersight.sources.tables import Sources, conform_schema, extract_jdbc
+from ordersight.sources.tables import Sources, conform_schema, extract_jdbc, new_output_dir, replace_table
 
 from .builders import ts, write_sources
 
@@ -72,3 +72,12 @@ def test_larger_tables_are_dealt_to_more_partitions(spark, monkeypatch):
     session.conf.set(PARTITIONS, str(2 * wanted))
     Sources(session, folder)["users"]
     assert session.conf.get(PARTITIONS) == str(2 * wanted)
+
+
+def test_a_stored_table_is_not_shuffled_by_its_partitions(spark):
+    path = new_output_dir(spark, "by-month")
+    rows = spark.range(0, 40, numPartitions=2).selectExpr("id", "id % 2 as month")
+    replace_table(rows, path, "month", ["id"])
+    stored = spark.read.parquet(path)
+    # Both tasks write a file of their own into both months.
+    assert len(stored.inputFiles()) == 4 and stored.count() == 40
