@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ordersight.operators.dedup import earliest_first, pick_per_key
+from ordersight.operators.dedup import distinct_given_repeated, earliest_first, pick_per_key
 from ordersight.operators.percentiles import nearest_ranks
 from ordersight.operators.skew import join_salting_hot_keys, top_keys
 from ordersight.operators.upsert import apply_changes
@@ -79,3 +79,12 @@ def test_nearest_ranks_equal_sorting(spark):
     for g, values in groups.items():
         for name, q in shares.items():
             assert got[g][name] == sorted(values)[max(1, math.ceil(q * len(values))) - 1]
+
+
+def test_only_repeated_keys_are_shuffled(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, "d")], "id long, name string")
+    repeated = spark.createDataFrame([(2,), (None,)], "repeated long")
+    found = distinct_given_repeated(rows, "id", repeated)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "a"), (2, "b"), (3, "d"), (None, "c")]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2

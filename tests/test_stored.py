@@ -182,3 +182,11 @@ def test_a_stream_keeps_its_place_while_its_feed_only_grows(spark, tmp_path):
     spark.range(2).write.mode("overwrite").parquet(base)
     assert record_of(spark, [base]) != record
     assert resumable_place(spark, root, [base], feed) not in (place, moved)
+
+
+def test_raw_load_drops_repeated_rows(spark, folder, monkeypatch):
+    rewrite(spark, folder, "order_items", TABLES["order_items"] * 2)
+    for few in (stored.FEW_KEYS, 0):  # few keys repeat, then many
+        monkeypatch.setattr(stored, "FEW_KEYS", few)
+        loaded = {r.table_name: (r.rows_read, r.rows_written) for r in jobs.raw_load(spark, folder).collect()}
+        assert loaded["order_items"] == (4, 2) and loaded["food_orders"] == (2, 2)
