@@ -190,3 +190,14 @@ def test_raw_load_drops_repeated_rows(spark, folder, monkeypatch):
         monkeypatch.setattr(stored, "FEW_KEYS", few)
         loaded = {r.table_name: (r.rows_read, r.rows_written) for r in jobs.raw_load(spark, folder).collect()}
         assert loaded["order_items"] == (4, 2) and loaded["food_orders"] == (2, 2)
+
+
+def test_months_of_changed_orders_need_no_merge_of_all_orders(spark, folder):
+    # Made-up changes: one order moves to July, a new one is deleted again.
+    moved = (1, "update", ts("2026-08-20"), *order(10, 1, "2026-07-01"))
+    gone = [(2, "insert", ts("2026-08-20"), *order(12, 1, "2026-03-01")), (3, "delete", ts("2026-08-21"), 12, *[None] * 7)]
+    rewrite(spark, folder, "order_changes", [moved, *gone])
+    months = stored.touched_months(Sources(spark, folder))
+    assert {r.order_month for r in months.collect()} == {202605, 202607}
+    # The copied orders are read once, the feed twice.
+    assert months._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 3
